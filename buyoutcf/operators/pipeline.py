@@ -35,7 +35,7 @@ def flagged_panel(panel: DataFrame, pipe_set: DataFrame) -> DataFrame:
 def cash_flow_panel(
     panel: DataFrame,
     pipe_set: DataFrame,
-    hist_market: DataFrame,
+    hist_market: DataFrame | None,
     cutoff: str = DEFAULT_CUTOFF,
 ) -> tuple[DataFrame, DedupCounts]:
     """Full cash-flow panel: one row per retained trade month, with totals.
@@ -43,10 +43,14 @@ def cash_flow_panel(
     Steps: join redelivery records, cut each trade at its first
     redelivery, classify it, attach month-end market prices, derive every
     cash-flow family, fill numeric gaps with zero, drop exact repeats, and
-    add the investor and servicer totals.
+    add the investor and servicer totals. No cash-flow term uses the
+    market quotes; with ``hist_market=None`` they are left out.
     """
     flagged = flagged_panel(panel, pipe_set).drop(*INTERNAL_STATE)
-    with_market = join_market(flagged, month_end_prices(hist_market, cutoff, sort=False))
+    if hist_market is None:
+        with_market = flagged
+    else:
+        with_market = join_market(flagged, month_end_prices(hist_market, cutoff, sort=False))
     derived = cashflows.cash_flow_columns(with_market)
     filled = cashflows.fill_numeric(derived, non_null=(trades.TRADE,))
     deduped, counts = drop_exact_duplicates(filled)
