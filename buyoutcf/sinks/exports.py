@@ -58,12 +58,7 @@ def export_dated(
     shuffle partition count.
     """
     path = dated_folder(base, name, run_date)
-    writer_df = df
-    if partition_by:
-        if salt_buckets is None:
-            salt_buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets))
-        writer_df = df.repartition(*[F.col(c) for c in partition_by], salt)
+    writer_df = spread_for_folders(df, partition_by, salt_buckets) if partition_by else df
     writer = (
         writer_df.write.mode("overwrite")
         .option("compression", "zstd")
@@ -75,6 +70,20 @@ def export_dated(
     return path
 
 
+def spread_for_folders(df: DataFrame, partition_by: tuple[str, ...], salt_buckets: int | None = None) -> DataFrame:
+    """Shuffle rows on the folder columns plus a salt, ready for ``partitionBy``.
+
+    The salt is a hash of the whole row modulo ``salt_buckets`` (default:
+    the session's shuffle partition count), so one folder's rows spread
+    over many tasks and a recomputed task sends every row where it went
+    before.
+    """
+    if salt_buckets is None:
+        salt_buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets))
+    return df.repartition(*[F.col(c) for c in partition_by], salt)
+
+
 def counterparty_rows(cash_flows: DataFrame, investors: tuple[str, ...] = COUNTERPARTY_INVESTORS) -> DataFrame:
     """Cash-flow rows of the named investors (pushed into the scan when possible)."""
     return cash_flows.filter(F.col("Investor_pbosale").isin(*investors))
