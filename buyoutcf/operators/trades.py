@@ -2,13 +2,10 @@
 
 A trade is a ``PrimeKey_pbo``. Everything the model needs per trade (first
 redelivery period, final path, terminal period, first pending-eligible
-period) is computed from a narrow projection of the joined panel:
-
-1. pre-aggregate to one row per (trade, period) - map-side partial
-   aggregation, so even a trade holding a large share of all rows shrinks
-   to at most one row per distinct period before any shuffle;
-2. a window over that small table per trade finds the first redelivery;
-3. one more aggregation gives one row per trade.
+period) is computed from a narrow projection of the joined panel in one
+aggregation per trade whose partial aggregates combine map-side, so even
+a trade holding a large share of all rows shrinks to one row per map
+task before the shuffle (see ``trade_parts``).
 
 The resulting state table is joined back to the wide rows once. No group
 of wide rows is ever collected into one task: the join is shuffled (or
@@ -17,7 +14,7 @@ broadcast when small) and adaptive execution splits skewed partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyoutcf.operators.panel import is_redelivered
@@ -44,22 +41,17 @@ def _flag(cond: Column) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def _month_flags(joined: DataFrame) -> DataFrame:
-    """One row per (trade, period) with the facts the classification needs."""
-    narrow = joined.select(
-        F.col(TRADE),
-        F.col(PERIOD),
-        _flag(is_redelivered()).alias("m"),
-        _flag(F.col("Path_Reperf") == CURE).alias("cure"),
-        _flag(F.col("Path_Reperf") == MOD).alias("mod"),
-        _flag(F.col("path_pif") == "PIF").alias("pif"),
-        _flag(F.col("path_liq") == "FC").alias("fc"),
-        _flag(F.col("path_liq") == "SSDIL").alias("ssdil"),
-        _flag(F.col("redelivery_elig_flag") == 1).alias("elig"),
-    )
-    return narrow.groupBy(TRADE, PERIOD).agg(
-        *[F.bool_or(c).alias(c) for c in ("m", "cure", "mod", "pif", "fc", "ssdil", "elig")]
-    )
+def _row_flags() -> dict[str, Column]:
+    """Facts of one joined row the classification needs (never null)."""
+    return {
+        "m": _flag(is_redelivered()),
+        "cure": _flag(F.col("Path_Reperf") == CURE),
+        "mod": _flag(F.col("Path_Reperf") == MOD),
+        "pif": _flag(F.col("path_pif") == "PIF"),
+        "fc": _flag(F.col("path_liq") == "FC"),
+        "ssdil": _flag(F.col("path_liq") == "SSDIL"),
+        "elig": _flag(F.col("redelivery_elig_flag") == 1),
+    }
 
 
 def first_redelivery(period: Column, matched: Column) -> Column:
@@ -72,7 +64,27 @@ def kept_after_cut(period: Column, first: Column) -> Column:
     return ~F.coalesce(period > first, F.lit(False))
 
 
-def trade_states(joined: DataFrame) -> DataFrame:
+def trade_parts(joined: DataFrame) -> DataFrame:
+    """Per trade, min / max aggregates from which its whole state follows.
+
+    The cut point (first redelivered period) depends on all of a trade's
+    rows, so rather than cutting first and then classifying, each fact
+    keeps the smallest period it occurs in (``_p_<fact>``) and whether it
+    occurs in a row without a period (``_n_<fact>``, such rows are always
+    kept). These aggregates are merged the same in any row order, so one
+    aggregation per trade suffices: it combines map-side, shuffles about
+    one row per trade and map task, and also runs as a streaming state.
+    """
+    period = F.col(PERIOD)
+    aggs = [first_redelivery(period, _row_flags()["m"]).alias("first_redelivery_period"),
+            F.max(period).alias("_max_period")]
+    for name, hit in _row_flags().items():
+        aggs.append(F.min(F.when(hit, period)).alias(f"_p_{name}"))
+        aggs.append(F.max(hit & period.isNull()).alias(f"_n_{name}"))
+    return joined.groupBy(TRADE).agg(*aggs)
+
+
+def states_from_parts(parts: DataFrame) -> DataFrame:
     """One row per trade with its cut point and classification.
 
     Columns: ``first_redelivery_period`` (null when never redelivered),
@@ -80,41 +92,44 @@ def trade_states(joined: DataFrame) -> DataFrame:
     first rule wins over the retained months), ``terminal_period`` (largest
     retained period) and ``pending_eligible_period`` (smallest retained
     period flagged eligible for redelivery).
+
+    A fact holds in the retained months when it occurs without a period or
+    at a period not after the cut. The largest retained period is the cut
+    itself (its matched row is retained), or the largest period when the
+    trade was never redelivered.
     """
-    months = _month_flags(joined)
-    by_trade = Window.partitionBy(TRADE)
-    months = months.withColumn(
-        "first_redelivery_period", first_redelivery(F.col(PERIOD), F.col("m")).over(by_trade)
-    ).filter(kept_after_cut(F.col(PERIOD), F.col("first_redelivery_period")))
-    agg = months.groupBy(TRADE).agg(
-        F.min("first_redelivery_period").alias("first_redelivery_period"),
-        F.bool_or("m").alias("has_redelivery"),
-        F.bool_or("cure").alias("cure"),
-        F.bool_or("mod").alias("mod"),
-        F.bool_or("pif").alias("pif"),
-        F.bool_or("fc").alias("fc"),
-        F.bool_or("ssdil").alias("ssdil"),
-        F.max(PERIOD).alias("terminal_period"),
-        F.min(F.when(F.col("elig"), F.col(PERIOD))).alias("pending_eligible_period"),
-    )
+    first = F.col("first_redelivery_period")
+
+    def retained_min(name: str) -> Column:
+        least = F.col(f"_p_{name}")
+        return F.when(first.isNull() | (least <= first), least)
+
+    def holds(name: str) -> Column:
+        return F.col(f"_n_{name}") | retained_min(name).isNotNull()
+
     path = (
-        F.when(F.col("cure"), F.lit(CURE))
-        .when(F.col("mod"), F.lit(MOD))
-        .when(F.col("pif"), F.lit(PIF))
-        .when(F.col("fc"), F.lit(FC))
-        .when(F.col("ssdil"), F.lit(SSDIL))
+        F.when(holds("cure"), F.lit(CURE))
+        .when(holds("mod"), F.lit(MOD))
+        .when(holds("pif"), F.lit(PIF))
+        .when(holds("fc"), F.lit(FC))
+        .when(holds("ssdil"), F.lit(SSDIL))
         .otherwise(F.lit(PENDING))
     )
-    return agg.select(
+    return parts.select(
         TRADE,
         "first_redelivery_period",
-        "has_redelivery",
+        holds("m").alias("has_redelivery"),
         path.alias("path_final"),
-        "terminal_period",
-        "pending_eligible_period",
+        F.coalesce(first, F.col("_max_period")).alias("terminal_period"),
+        retained_min("elig").alias("pending_eligible_period"),
     )
 
 
+def trade_states(joined: DataFrame) -> DataFrame:
+    """One row per trade with its cut point and classification (see ``states_from_parts``)."""
+    return states_from_parts(trade_parts(joined))
+
+
 def with_trade_states(joined: DataFrame, states: DataFrame) -> DataFrame:
     """Attach the per-trade state columns to every joined row."""
     return joined.join(states, TRADE, "inner")

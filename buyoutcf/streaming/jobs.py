@@ -13,29 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from buyoutcf.operators.market import COUPONS, DEFAULT_CUTOFF, MONTH_END_COLUMNS
-from buyoutcf.operators.panel import is_redelivered, join_redelivery
+from buyoutcf.operators.panel import join_redelivery
 from buyoutcf.operators.redelivery import REDELIVERY_PL_COLUMNS, redelivery_pl
-from buyoutcf.operators.trades import CURE, FC, MOD, PENDING, PIF, SSDIL, TRADE, PERIOD
+from buyoutcf.operators.trades import TRADE, states_from_parts, trade_parts
 from buyoutcf.functions.parsing import yyyymm_text
 from buyoutcf.sinks.keyed_store import keep_latest_per_folder, path_exists, read_keyed, replace_by_key
 
 # Folders of the trade-outcome table (a hash of the trade key picks one).
 OUTCOME_BUCKETS = 64
 
-# Final paths in order of precedence.
-PATH_ORDER = (CURE, MOD, PIF, FC, SSDIL)
-
-
-def _path_flags() -> dict:
-    """Each final path with its condition on a joined row."""
-    return {
-        CURE: F.col("Path_Reperf") == CURE,
-        MOD: F.col("Path_Reperf") == MOD,
-        PIF: F.col("path_pif") == "PIF",
-        FC: F.col("path_liq") == "FC",
-        SSDIL: F.col("path_liq") == "SSDIL",
-    }
-
 OUTCOME_SCHEMA = StructType([
     StructField(TRADE, LongType()),
     StructField("path_final", StringType()),
@@ -50,37 +36,6 @@ def _start(df_writer, trigger: dict | None) -> StreamingQuery:
 
 # ---------------------------------------------------------------- trade outcomes
 
-def outcome_parts(joined: DataFrame) -> DataFrame:
-    """Per trade, facts from which its final path follows in any arrival order.
-
-    The cut point (first redelivered period) can move earlier when a new
-    month arrives, so instead of flags over kept months each path keeps
-    the smallest period it occurs in and whether it occurs in a month with
-    no period (always kept). All are min / or aggregates, so the running
-    state per trade is a handful of numbers, merged the same whatever the
-    order of the rows.
-    """
-    period = F.col(PERIOD)
-    aggs = [F.min(F.when(F.coalesce(is_redelivered(), F.lit(False)), period)).alias("first_redelivery_period"),
-            F.max(F.coalesce(is_redelivered(), F.lit(False))).alias("has_redelivery")]
-    for i, cond in enumerate(_path_flags().values()):
-        hit = F.coalesce(cond, F.lit(False))
-        aggs.append(F.min(F.when(hit, period)).alias(f"_p{i}"))
-        aggs.append(F.max(hit & period.isNull()).alias(f"_n{i}"))
-    return joined.groupBy(TRADE).agg(*aggs)
-
-
-def path_from_parts(parts: DataFrame) -> DataFrame:
-    """The final path of each trade from its ``outcome_parts``; first rule wins."""
-    first = F.col("first_redelivery_period")
-    path = None
-    for i, name in enumerate(PATH_ORDER):
-        least = F.col(f"_p{i}")
-        kept = F.col(f"_n{i}") | F.coalesce(least.isNotNull() & (first.isNull() | (least <= first)), F.lit(False))
-        path = F.when(kept, F.lit(name)) if path is None else path.when(kept, F.lit(name))
-    return parts.select(TRADE, path.otherwise(F.lit(PENDING)).alias("path_final"), "first_redelivery_period", "has_redelivery")
-
-
 def start_trade_outcomes(
     panel_stream: DataFrame,
     pipe_set: DataFrame,
@@ -91,12 +46,13 @@ def start_trade_outcomes(
     """Keep each trade's final path current in the table at ``table_path``.
 
     Panel months arrive as a stream; the redelivery records are a static
-    table joined to each micro-batch. Per-trade parts live in the stream's
-    state store (checkpointed); each batch's updated trades replace their
-    rows in the outcome table.
+    table joined to each micro-batch. The per-trade aggregates of the batch
+    classification (``trade_parts``) merge the same in any arrival order;
+    they live in the stream's state store (checkpointed), and each batch's
+    updated trades replace their rows in the outcome table.
     """
     joined = join_redelivery(panel_stream, redelivery_pl(pipe_set, keep_keys=True))
-    updates = path_from_parts(outcome_parts(joined))
+    updates = states_from_parts(trade_parts(joined)).select(*OUTCOME_SCHEMA.fieldNames())
     spark = panel_stream.sparkSession
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
