@@ -13,6 +13,11 @@ from buyoutcf.operators.redelivery import LOAN_KEY, MONTH_KEY, REDELIVERY_PL_COL
 PANEL_INVESTOR = "EBO_Investor_x"
 RECORD_INVESTOR = "EBO_Investor_y"
 
+# Settled EBO records broadcast to the panel join up to this many rows
+# (about 20 narrow columns each, a few hundred MB at most); beyond it the
+# join shuffles both sides on (loan, month).
+RECORD_BROADCAST_ROWS = 1_000_000
+
 # Record columns carried into the joined panel (join keys are not repeated).
 RECORD_COLUMNS = [c for c in REDELIVERY_PL_COLUMNS if c != "EBO_Investor"]
 
@@ -22,12 +27,14 @@ def join_redelivery(panel: DataFrame, records: DataFrame) -> DataFrame:
 
     ``records`` is the output of ``redelivery_pl(..., keep_keys=True)``. A
     month with two records appears twice; a month without any appears once
-    with null record columns. The record side is much smaller than the panel;
-    adaptive execution broadcasts it when it is small enough at run time and
-    otherwise shuffles both sides on (loan, month), splitting skewed keys.
+    with null record columns. The record side is much smaller than the panel:
+    it is broadcast after a row count (``RECORD_BROADCAST_ROWS``), so the
+    panel is not shuffled for this join and its one wide shuffle is the one
+    on the trade key. A larger record side is joined by shuffling both sides
+    on (loan, month), adaptive execution splitting skewed keys.
     """
     left = panel.withColumnRenamed("EBO_Investor", PANEL_INVESTOR)
-    right = records.withColumnRenamed("EBO_Investor", RECORD_INVESTOR)
+    right = bounded_broadcast(records.withColumnRenamed("EBO_Investor", RECORD_INVESTOR), RECORD_BROADCAST_ROWS)
     joined = left.join(
         right,
         (left["LoanId"] == right[LOAN_KEY]) & (left["MEPeriod_pbo"] == right[MONTH_KEY]),
