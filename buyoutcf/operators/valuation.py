@@ -9,17 +9,20 @@ Plan shape: flows are first summed per (trade, wire date) with map-side
 partial aggregation, so a trade repeated in many rows is reduced before
 the shuffle and each trade carries at most one flow per distinct date
 (a few hundred months at most). The reduced rows are then gathered per
-trade into one short array; present value and the root search for the
-rate of return (a fixed bisection) run on that array inside the JVM as
-SQL higher-order functions, with no Python in the loop.
+trade into one short array. The present value is a SQL higher-order
+function over that array; the root search for the rate of return (a
+fixed bisection) runs vectorized over whole Arrow batches of trades.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 TRADE = "PrimeKey_pbo"
 DAYS_PER_YEAR = 365.0
@@ -110,32 +113,65 @@ def _sign_changes(flows: Column) -> Column:
     )
 
 
+# Trades solved together in one matrix; bounds the padded matrix to
+# IRR_CHUNK_ROWS x (most dates of a trade in the chunk) doubles.
+IRR_CHUNK_ROWS = 2048
+
+
+def _bisect_rates(years: np.ndarray, cfs: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Annual rates solving sum cf * exp(-x * years) == 0, one per row, by bisection on x.
+
+    ``years`` and ``cfs`` are (rows, width) matrices padded with zeros;
+    NaN where the present value has the same sign at both ends of the range.
+    """
+    n = years.shape[0]
+
+    def npv(x):
+        return (cfs * np.exp(-x[:, None] * years)).sum(axis=1)
+
+    lo, hi = np.full(n, X_LOW), np.full(n, X_HIGH)
+    f_lo, f_hi = npv(lo), npv(hi)
+    has_root = (np.sign(f_lo) * np.sign(f_hi) <= 0) & (lengths > 0)
+    for _ in range(BISECTION_STEPS):
+        mid = (lo + hi) / 2
+        f_mid = npv(mid)
+        same = np.sign(f_mid) == np.sign(f_lo)
+        lo, hi, f_lo = np.where(same, mid, lo), np.where(same, hi, mid), np.where(same, f_mid, f_lo)
+    return np.where(has_root, np.expm1((lo + hi) / 2), np.nan)
+
+
+@F.pandas_udf(DoubleType())
+def _irr_batch(years: pd.Series, cfs: pd.Series) -> pd.Series:
+    """Rates of a batch of trades: each row one trade's arrays of year fractions and flows."""
+    out = np.full(len(years), np.nan)
+    for start in range(0, len(years), IRR_CHUNK_ROWS):
+        t_rows = years.iloc[start:start + IRR_CHUNK_ROWS].to_numpy()
+        c_rows = cfs.iloc[start:start + IRR_CHUNK_ROWS].to_numpy()
+        lengths = np.fromiter((len(a) for a in t_rows), dtype=np.int64, count=len(t_rows))
+        width = max(int(lengths.max()), 1)
+        t_mat, c_mat = np.zeros((len(t_rows), width)), np.zeros((len(t_rows), width))
+        if lengths.sum():
+            row = np.repeat(np.arange(len(t_rows)), lengths)
+            col = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            t_mat[row, col] = np.concatenate(t_rows)
+            c_mat[row, col] = np.concatenate(c_rows)
+        out[start:start + len(t_rows)] = _bisect_rates(t_mat, c_mat, lengths)
+    return pd.Series(out).where(~np.isnan(out), None)
+
+
 def irr_from_flows(flows: Column) -> Column:
     """Annual rate r with sum cf / (1 + r) ** years == 0, by bisection.
 
     Null when the present value has the same sign at both ends of the
     search range (no root there, e.g. all flows of one sign). With more
     than one sign change several roots may exist; one of them is returned.
-    """
-    lo, hi = F.lit(X_LOW), F.lit(X_HIGH)
-    f_lo = _npv_at(flows, lo)
-    f_hi = _npv_at(flows, hi)
-    start = F.struct(lo.alias("lo"), hi.alias("hi"), f_lo.alias("f_lo"))
-
-    def step(state, _i):
-        mid = (state["lo"] + state["hi"]) / 2
-        f_mid = _npv_at(flows, mid)
-        same = F.signum(f_mid) == F.signum(state["f_lo"])
-        return F.struct(
-            F.when(same, mid).otherwise(state["lo"]).alias("lo"),
-            F.when(same, state["hi"]).otherwise(mid).alias("hi"),
-            F.when(same, f_mid).otherwise(state["f_lo"]).alias("f_lo"),
-        )
 
-    found = F.aggregate(F.sequence(F.lit(1), F.lit(BISECTION_STEPS)), start, step)
-    x = (found["lo"] + found["hi"]) / 2
-    has_root = (F.signum(f_lo) * F.signum(f_hi)) <= 0
-    return F.when(has_root & (F.size(flows) > 0), F.exp(x) - 1)
+    The search runs in an Arrow-batched pandas UDF that solves a whole
+    batch of trades at once as numpy matrices. Written as nested SQL
+    higher-order functions (which Spark interprets, no code generation)
+    the same bisection took about ten times longer.
+    """
+    return _irr_batch(flows.getField("years"), flows.getField("cf"))
 
 
 def trade_irr(cash_flows: DataFrame) -> DataFrame:
