@@ -19,6 +19,9 @@ from pyspark.sql.types import NumericType, StringType, StructField, StructType
 # Counterparties that receive their own copy of the cash-flow rows.
 COUNTERPARTY_INVESTORS = ("TO", "MM")
 
+# CSV with a header row, text kept exactly (Spark trims blanks by default).
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 # Column names left behind when a table passed through a pandas index.
 INDEX_COLUMNS = ("Unnamed: 0", "index", "level_0", "__index_level_0__")
 
@@ -44,6 +47,7 @@ def export_dated(
     run_date: dt.date | str | None = None,
     partition_by: tuple[str, ...] = (),
     salt_buckets: int | None = None,
+    fmt: str = "parquet",
 ) -> str:
     """Write ``df`` to its dated folder, replacing that date's earlier output.
 
@@ -55,18 +59,18 @@ def export_dated(
     task sends every row to the same place again). Each task then writes
     few folders, and a folder holding a large share of all rows is still
     written by many tasks. ``salt_buckets`` defaults to the session's
-    shuffle partition count.
+    shuffle partition count. ``fmt`` is ``parquet`` (zstd) or ``csv``
+    (with a header row, for spreadsheets).
     """
     path = dated_folder(base, name, run_date)
     writer_df = spread_for_folders(df, partition_by, salt_buckets) if partition_by else df
-    writer = (
-        writer_df.write.mode("overwrite")
-        .option("compression", "zstd")
-        .option("partitionOverwriteMode", "static")
-    )
+    writer = writer_df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    if fmt == "csv":
+        writer.options(**CSV_OPTIONS).csv(path)
+    else:
+        writer.option("compression", "zstd").parquet(path)
     return path
 
 
@@ -99,7 +103,7 @@ def reload_results(spark: SparkSession, path: str, schema: StructType | None = N
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == "csv":
-        df = reader.option("header", "true").csv(path)
+        df = reader.options(**CSV_OPTIONS).csv(path)
     else:
         df = reader.parquet(path)
     df = df.drop(*[c for c in INDEX_COLUMNS if c in df.columns])

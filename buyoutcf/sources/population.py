@@ -5,14 +5,29 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from buyoutcf.functions.parsing import loan_number_lenient
+from buyoutcf.sources.tables import table_schema
 
 log = logging.getLogger(__name__)
 
 
+def read_watch_list_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The hand-kept watch list from CSV files with a header row.
+
+    Read as text with the watch list's explicit schema (nothing inferred),
+    so loan numbers keep whatever form they were typed in; ``tracker_population``
+    then reads them leniently.
+    """
+    return (
+        spark.read.schema(table_schema("tracker_loans"))
+        .options(header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+        .csv(path)
+    )
+
+
 def sale_population(pbo_sale: DataFrame) -> DataFrame:
     """Distinct loans of the sale table (column ``LoanId``)."""
     return (

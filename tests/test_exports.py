@@ -48,3 +48,25 @@ def test_reload_csv_with_schema(spark, scratch):
     df.write.option("header", "true").csv(f"{scratch}/csv")
     back = reload_results(spark, f"{scratch}/csv", schema=df.schema, fmt="csv")
     assert sorted(tuple(r) for r in back.collect()) == [(5, 0.0), (6, 1.5)]
+
+
+def test_cash_flow_csv_round_trip(spark, odd, scratch):
+    from buyoutcf.operators.pipeline import cash_flow_panel
+
+    cash, _ = cash_flow_panel(
+        load_table(spark, odd, "trade_panel"), load_table(spark, odd, "pipe_set"), load_table(spark, odd, "hist_market")
+    )
+    path = export_dated(cash, scratch, "cashflows", "2024-02-13", fmt="csv")
+    back = reload_results(spark, path, schema=cash.schema, fmt="csv")
+    assert back.columns == cash.columns
+    assert sorted(map(str, back.collect())) == sorted(map(str, cash.collect()))
+
+
+def test_watch_list_from_csv(spark, odd, scratch):
+    from buyoutcf.sources.population import read_watch_list_csv, tracker_population
+
+    tracker = load_table(spark, odd, "tracker_loans")
+    tracker.write.option("header", "true").csv(f"{scratch}/watch")
+    from_csv, _ = tracker_population(read_watch_list_csv(spark, f"{scratch}/watch"))
+    from_table, _ = tracker_population(tracker)
+    assert sorted(from_csv.collect()) == sorted(from_table.collect())
