@@ -42,6 +42,7 @@ def start_trade_outcomes(
     table_path: str,
     checkpoint: str,
     trigger: dict | None = None,
+    buckets: int = OUTCOME_BUCKETS,
 ) -> StreamingQuery:
     """Keep each trade's final path current in the table at ``table_path``.
 
@@ -49,14 +50,17 @@ def start_trade_outcomes(
     table joined to each micro-batch. The per-trade aggregates of the batch
     classification (``trade_parts``) merge the same in any arrival order;
     they live in the stream's state store (checkpointed), and each batch's
-    updated trades replace their rows in the outcome table.
+    updated trades replace their rows in the outcome table, which is split
+    into ``buckets`` folders by a hash of the trade key: a batch rewrites
+    only the folders of its trades, so more folders mean smaller rewrites
+    when batches touch few trades. Keep ``buckets`` fixed for a table.
     """
     joined = join_redelivery(panel_stream, redelivery_pl(pipe_set, keep_keys=True))
     updates = states_from_parts(trade_parts(joined)).select(*OUTCOME_SCHEMA.fieldNames())
     spark = panel_stream.sparkSession
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        replace_by_key(spark, batch, table_path, TRADE, OUTCOME_BUCKETS)
+        replace_by_key(spark, batch, table_path, TRADE, buckets)
 
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _start(writer, trigger)
