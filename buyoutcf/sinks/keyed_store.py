@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from buyoutcf.operators.broadcast import bounded_broadcast
+from buyoutcf.operators.broadcast import DEFAULT_BROADCAST_ROW_LIMIT
 
 BUCKET = "_bucket"
 BATCH = "_batch_id"
@@ -63,15 +63,18 @@ def replace_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str, b
     """
     rows = batch.withColumn(BUCKET, bucket_of(key, buckets)).persist()
     try:
-        touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())  # at most `buckets` values
-        if not touched:
+        # one small job: rows per touched folder (at most `buckets` values)
+        per_folder = {r[0]: r[1] for r in rows.groupBy(BUCKET).count().collect()}
+        if not per_folder:
             return
+        touched = sorted(per_folder)
         stored = _stored(spark, path, rows.schema)
         merged = rows
         if stored is not None:
-            kept = stored.filter(F.col(BUCKET).isin(touched)).join(
-                bounded_broadcast(rows.select(key)), key, "left_anti"
-            )
+            keys = rows.select(key)
+            if sum(per_folder.values()) <= DEFAULT_BROADCAST_ROW_LIMIT:
+                keys = F.broadcast(keys)
+            kept = stored.filter(F.col(BUCKET).isin(touched)).join(keys, key, "left_anti")
             merged = kept.select(*rows.columns).unionByName(rows)
         _write_folders(merged, path, BUCKET)
     finally:
