@@ -70,3 +70,31 @@ def test_watch_list_from_csv(spark, odd, scratch):
     from_csv, _ = tracker_population(read_watch_list_csv(spark, f"{scratch}/watch"))
     from_table, _ = tracker_population(tracker)
     assert sorted(from_csv.collect()) == sorted(from_table.collect())
+
+
+def test_hot_folder_is_written_by_many_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from buyoutcf.sinks.exports import spread_for_folders
+
+    # a third of all rows share one folder value
+    df = spark.range(30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise((F.col("id") % 50).cast("string")).alias("folder"),
+        F.col("id"),
+    )
+    # tiny data would otherwise be merged into one partition by adaptive execution
+    key = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "1KB")
+    try:
+        tagged = spread_for_folders(df, ("folder",), salt_buckets=8).withColumn("task", F.spark_partition_id())
+        got = {
+            r.hot: (r.tasks, r.n)
+            for r in tagged.groupBy((F.col("folder") == "HOT").alias("hot"))
+            .agg(F.count_distinct("task").alias("tasks"), F.count(F.lit(1)).alias("n"))
+            .collect()
+        }
+    finally:
+        spark.conf.set(key, before)
+    assert got[True][0] >= 3 and got[True][1] == 10000
+    assert got[False][1] == 20000
