@@ -1,0 +1,148 @@
+"""Quality of documents by co-training two classifiers.
+
+One sees only the text, the other only what is known about the page. Each labels
+the unlabelled documents it is surest of for the other to learn from, over a few
+rounds; then both are calibrated and their odds are multiplied.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from buyoutcf.llm.common import WORD, read_documents, stored
+
+#: Labelled and unlabelled rows that the classifiers learn from at most.
+TRAINING_ROWS = 20_000
+#: Rounds of exchanging labels, and the share of unlabelled rows given away in each.
+ROUNDS, GIVEN = 4, 0.05
+#: Hash buckets of a source and a language.
+SOURCES, LANGUAGES = 32, 8
+
+
+def _rates(text: Column) -> dict[str, Column]:
+    def count(pattern: str) -> Column:
+        return F.regexp_count(text, F.lit(pattern)).cast("double")
+
+    words, characters = count(WORD), F.length(text).cast("double")
+
+    def per(n: Column, of: Column) -> Column:
+        return n / F.greatest(of, F.lit(1.0))
+
+    return {
+        "words": F.log1p(words),
+        "word_length": per(characters, words),
+        "symbols": per(count(r"[^\p{L}\p{N}\s.,;:'\"!?()-]"), characters),
+        "symbol_runs": per(count(r"([^\p{L}\p{N}\s])\1"), words),
+        "repeated_words": per(count(r"(?<!\S)(\S{1,40})(?=\s\1(?!\S))"), words),
+        "digits": per(count(r"\p{N}"), characters),
+        "sentence_ends": per(count(r"[.!?](?:\s|$)"), words),
+        "lines": per(count(r"\n"), words),
+        "short_words": per(count(r"(?<!\S)\p{L}{1,3}(?!\S)"), words),
+    }
+
+
+def _page(lang: Column, source: Column, characters: Column) -> list[Column]:
+    def buckets(value: Column, n: int) -> list[Column]:
+        at = F.pmod(F.crc32(F.coalesce(value, F.lit("")).cast("binary")), F.lit(n))
+        return [(at == i).cast("double") for i in range(n)]
+
+    size = F.log1p(F.coalesce(characters, F.lit(0)).cast("double"))
+    return [size, size * size, *buckets(lang, LANGUAGES), *buckets(source, SOURCES)]
+
+
+class Logistic:
+    """Logistic regression on standardised features, by Newton's method."""
+
+    def __init__(self, x: np.ndarray, y: np.ndarray, ridge: float = 1.0):
+        self.mean, spread = x.mean(0), x.std(0)
+        self.scale = np.where(spread > 0, spread, 1.0)
+        z = np.c_[(x - self.mean) / self.scale, np.ones(len(x))]
+        w, keep = np.zeros(z.shape[1]), np.r_[np.full(x.shape[1], ridge), 1e-6]
+        for _ in range(25):
+            p = 1 / (1 + np.exp(-np.clip(z @ w, -30, 30)))
+            w -= np.linalg.solve((z.T * (p * (1 - p) + 1e-9)) @ z + np.diag(keep), z.T @ (p - y) + keep * w)
+        self.weights = w[:-1] / self.scale
+        self.offset = w[-1] - self.mean @ self.weights
+
+    def odds(self, x: np.ndarray) -> np.ndarray:
+        """Log odds of label 1."""
+        return np.clip(x @ self.weights + self.offset, -15, 15)
+
+
+def co_train(views: list[np.ndarray], y: np.ndarray, others: list[np.ndarray]) -> list[Logistic]:
+    """One classifier per view. views: features of labelled rows; others: of unlabelled ones."""
+    taught = [(np.zeros(0, int), np.zeros(0)) for _ in views]
+    for turn in range(ROUNDS + 1):
+        models = [Logistic(np.r_[x, o[at]], np.r_[y, said]) for x, o, (at, said) in zip(views, others, taught, strict=True)]
+        if turn == ROUNDS or not len(others[0]):
+            break
+        for me, pupil in ((0, 1), (1, 0)):
+            odds = models[me].odds(others[me])
+            free = np.setdiff1d(np.arange(len(odds)), taught[pupil][0])
+            order = free[np.argsort(odds[free])]
+            give = int(len(odds) * GIVEN)
+            low = order[: round(give * (1 - y.mean()))]
+            high = order[len(order) - min(round(give * y.mean()), len(order) - len(low)) :]
+            sure = np.r_[low[odds[low] < -2], high[odds[high] > 2]]
+            taught[pupil] = (np.r_[taught[pupil][0], sure], np.r_[taught[pupil][1], (odds[sure] > 0).astype(float)])
+    return models
+
+
+def score_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
+    """Probability that a document is worth keeping.
+
+    docs: doc_id, text, lang, source, n_chars; labels: doc_id, quality (0/1);
+    other columns are ignored. At most ``training_rows`` labelled and as many
+    unlabelled rows, in hash order, teach the classifiers; every row is scored.
+    Returns per row: doc_id, text_odds, page_odds (calibrated log odds), score
+    and kept (score of 0.5 or more). Null and blank texts are never kept;
+    repeated rows score alike. Without rows of both labels all texts score 1.
+    """
+    text = F.coalesce("text", F.lit(""))
+    rates = F.array(*_rates(text).values())
+    rows = docs.select("doc_id", (F.trim(text) == "").alias("blank"), rates.alias("rates"), "lang", "source", "n_chars")
+    rows = stored(rows)
+    page = F.array(*_page(F.col("lang"), F.col("source"), F.col("n_chars")))
+    known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("label"))
+    seen = rows.where(~F.col("blank")).join(known, "doc_id", "left").select("doc_id", "label", "rates", page.alias("page"))
+    parts = []
+    for condition in (F.col("label").isNotNull(), F.col("label").isNull()):
+        part = seen.where(condition).orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows).toPandas()
+        parts.append((part["label"].to_numpy(float), [np.array(part[v].tolist()).reshape(len(part), -1) for v in ("rates", "page")]))
+    (y, views), (_, others) = parts
+    if len(set(y)) < 2:
+        score = F.when(F.col("blank"), 0.0).otherwise(1.0)
+        out = rows.select("doc_id", F.lit(0.0).alias("text_odds"), F.lit(0.0).alias("page_odds"), score.alias("score"))
+        return out.withColumn("kept", F.col("score") >= 0.5)
+    # Every fifth labelled row only calibrates.
+    learn = np.arange(len(y)) % 5 > 0
+    if len(set(y[learn])) < 2 or len(set(y[~learn])) < 2:
+        learn[:] = True
+    check = ~learn if not learn.all() else learn
+    others = [o if len(o) else np.zeros((0, x.shape[1])) for o, x in zip(others, views, strict=True)]
+    models = co_train([x[learn] for x in views], y[learn], others)
+    odds = np.c_[[m.odds(x[check]) for m, x in zip(models, views, strict=True)]].T
+    fitted = [Logistic(odds[:, i : i + 1], y[check]) for i in range(2)]
+    prior = float(np.log(y.mean() / (1 - y.mean())))
+
+    def calibrated(values: list[Column], model: Logistic, scale: Logistic) -> Column:
+        total = F.lit(float(model.offset))
+        for value, weight in zip(values, model.weights, strict=True):
+            total += value * float(weight)
+        total = F.greatest(F.least(total, F.lit(15.0)), F.lit(-15.0))
+        return total * float(scale.weights[0]) + float(scale.offset)
+
+    text_odds = calibrated([F.col("rates")[i] for i in range(views[0].shape[1])], models[0], fitted[0])
+    page_odds = calibrated(_page(F.col("lang"), F.col("source"), F.col("n_chars")), models[1], fitted[1])
+    out = rows.select("doc_id", "blank", text_odds.alias("text_odds"), page_odds.alias("page_odds"))
+    # Both views start from the same base rate, which counts once.
+    score = 1 / (1 + F.exp(-(F.col("text_odds") + F.col("page_odds") - prior)))
+    out = out.withColumn("score", F.when(F.col("blank"), 0.0).otherwise(score)).drop("blank")
+    return out.withColumn("kept", F.col("score") >= 0.5)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document and whether it is worth keeping."""
+    return score_quality(read_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
