@@ -13,7 +13,7 @@ from buyoutcf.llm.common import read_documents, stored
 from buyoutcf.llm.exact_dedup import exact_duplicates
 from buyoutcf.llm.near_dedup import near_duplicates
 from buyoutcf.llm.packing import place_pieces
-from buyoutcf.llm.quality import score_quality
+from buyoutcf.llm.quality_classifier import score_quality
 from buyoutcf.llm.source_mixing import mix_sources
 
 
