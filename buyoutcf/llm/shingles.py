@@ -30,6 +30,23 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def hash_runs(data: np.ndarray, length: int) -> np.ndarray:
+    """Hash of every run of ``length`` bytes."""
+    total = np.zeros(len(data) - length + 1, np.uint64)
+    done, power, part = 0, np.uint64(_BASE), _BYTE[data]
+    # Runs double in length; those for the set bits of ``length`` are joined.
+    width = 1
+    while True:
+        if length & width:
+            ahead = part[done : done + len(total)]
+            total = total * power + ahead
+            done += width
+        if 2 * width > length:
+            return mix(total)
+        part = part[:-width] * power + part[width:]
+        power, width = np.uint64(int(power) ** 2 % 2**64), 2 * width
+
+
 class Shingler:
     """Distinct shingles of texts; keeps tables between calls."""
 
