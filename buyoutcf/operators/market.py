@@ -46,6 +46,13 @@ def month_end_prices(hist_market: DataFrame, cutoff: str = DEFAULT_CUTOFF, sort:
     return out.orderBy("qrm_month_end") if sort else out
 
 
+def one_quote_per_month(month_end: DataFrame) -> DataFrame:
+    """Month-end quotes with a date quoted twice reduced to its higher quote (by the first price that differs)."""
+    quotes = [c for c in month_end.columns if c != "meperiod_qrm_market"]
+    best = month_end.groupBy("meperiod_qrm_market").agg(F.max(F.struct(*quotes)).alias("_quote"))
+    return best.select(*[F.col("_quote")[c].alias(c) for c in quotes], "meperiod_qrm_market")
+
+
 def market_gaps(panel: DataFrame, hist_market: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Panel months without a month-end quote, with their panel row counts."""
     quoted = (

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from buyoutcf.operators import cashflows, trades
 from buyoutcf.operators.dedup import DedupCounts, drop_exact_duplicates
-from buyoutcf.operators.market import DEFAULT_CUTOFF, month_end_prices
+from buyoutcf.operators.market import DEFAULT_CUTOFF, month_end_prices, one_quote_per_month
 from buyoutcf.operators.panel import join_market, join_redelivery
 from buyoutcf.operators.redelivery import redelivery_pl
 
@@ -44,13 +44,14 @@ def cash_flow_panel(
     redelivery, classify it, attach month-end market prices, derive every
     cash-flow family, fill numeric gaps with zero, drop exact repeats, and
     add the investor and servicer totals. No cash-flow term uses the
-    market quotes; with ``hist_market=None`` they are left out.
+    market quotes; with ``hist_market=None`` they are left out. A month quoted
+    twice gives each trade month one quote, so no cash counts twice.
     """
     flagged = flagged_panel(panel, pipe_set).drop(*INTERNAL_STATE)
     if hist_market is None:
         with_market = flagged
     else:
-        with_market = join_market(flagged, month_end_prices(hist_market, cutoff, sort=False))
+        with_market = join_market(flagged, one_quote_per_month(month_end_prices(hist_market, cutoff, sort=False)))
     derived = cashflows.cash_flow_columns(with_market)
     filled = cashflows.fill_numeric(derived, non_null=(trades.TRADE,))
     deduped, counts = drop_exact_duplicates(filled)

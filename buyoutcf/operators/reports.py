@@ -64,29 +64,57 @@ def time_to_redelivery(first_periods: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("n_trades") / total)
 
 
-def weighted_average_life(cash_flows: DataFrame) -> DataFrame:
+def weighted_average_life(terminal: DataFrame) -> DataFrame:
     """Balance-weighted average terminal month per investor and final path.
 
-    Uses the terminal-month numerators of the cash-flow panel: the sum of
-    terminal balance times terminal period over the sum of terminal balance,
-    once with the plain terminal flag and once with the detailed one (which
-    counts pending-redeliverable trades at their first eligible month).
+    terminal: the trimmed panel with its terminal-month columns, repeated rows
+    included. Null where no balance is left in any terminal month.
     """
-    agg = cash_flows.groupBy("Investor_pbosale", "path_final").agg(
+    balance = F.sum(F.col("terminal_path_flag") * F.col("CurrentPrincipalBalanceAmt"))
+    months = F.sum("terminal_path_x_current_upb_x_trade_period")
+    return terminal.groupBy("Investor_pbosale", "path_final").agg(
+        F.when(balance != 0, months / balance).alias("wal_months")
+    )
+
+
+def npv_by_investor(cash_flows: DataFrame, panel: DataFrame, rate: float = 0.05) -> DataFrame:
+    """Present value of investor cash per investor and final path.
+
+    Cash is discounted from the day it moves to the trade's first sale date in
+    the panel, in years of 365 days. Cash of months without such a day is summed
+    apart.
+    """
+    if rate <= -1.0:
+        raise ValueError("rate must be above -100%")
+    sales = panel.groupBy(TRADE).agg(F.min("PBOSale_SaleDate").alias("_sold"))
+    flows = cash_flows.select(TRADE, "Investor_pbosale", "path_final", "wire_date_final", "total_cashflows_investor").join(sales, TRADE)
+    years = F.date_diff(F.to_date("wire_date_final", "yyyy-MM-dd"), F.col("_sold")) / 365.0
+    cash = F.col("total_cashflows_investor")
+    return flows.groupBy("Investor_pbosale", "path_final").agg(
         F.count_distinct(TRADE).alias("n_trades"),
-        F.sum("terminal_path_x_current_upb").alias("terminal_upb"),
-        F.sum("terminal_path_x_current_upb_x_trade_period").alias("_num"),
-        F.sum("terminal_path_flag_detailed_x_upb").alias("terminal_upb_detailed"),
-        F.sum("terminal_path_flag_detailed_x_upb_x_trade_period").alias("_num_detailed"),
+        F.coalesce(F.sum(cash / F.pow(F.lit(1.0 + rate), years)), F.lit(0.0)).alias("npv"),
+        F.coalesce(F.sum(F.when(years.isNull(), cash)), F.lit(0.0)).alias("undated_cash"),
     )
-    return agg.select(
-        "Investor_pbosale",
-        "path_final",
-        "n_trades",
-        "terminal_upb",
-        F.try_divide(F.col("_num"), F.col("terminal_upb")).alias("wal_months"),
-        "terminal_upb_detailed",
-        F.try_divide(F.col("_num_detailed"), F.col("terminal_upb_detailed")).alias("wal_months_detailed"),
+
+
+SERVICER_PNL_TERMS = (
+    "orig_settle_fs_servicer_principal", "servicer_fs_principal_paidto_gnma", "ia_total_SSEServiceFee", "redelivery_fee",
+    "servicer_redelivery_premium_dlr", "servicer_debrate_savings", "servicer_prin_from_shortfall",
+)
+
+
+def servicer_pnl_by_sale_month(cash_flows: DataFrame, panel: DataFrame) -> DataFrame:
+    """What the servicer earns per sale month and final path.
+
+    Settlement interest and the repurchase at price are received and paid on, so
+    they are left out.
+    """
+    first = F.min("PBOSale_SaleDate")
+    sales = panel.groupBy(TRADE).agg((F.year(first) * 100 + F.month(first)).cast("bigint").alias("sale_month"))
+    cash = sum((F.col(term) for term in SERVICER_PNL_TERMS), -F.col("repurchase_interest"))
+    flows = cash_flows.select(TRADE, "path_final", cash.alias("_cash")).join(sales, TRADE)
+    return flows.groupBy("sale_month", "path_final").agg(
+        F.count_distinct(TRADE).alias("n_trades"), F.sum("_cash").alias("servicer_cash"),
     )
 
 

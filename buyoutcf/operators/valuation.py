@@ -122,7 +122,8 @@ def _bisect_rates(years: np.ndarray, cfs: np.ndarray, lengths: np.ndarray) -> np
     """Annual rates solving sum cf * exp(-x * years) == 0, one per row, by bisection on x.
 
     ``years`` and ``cfs`` are (rows, width) matrices padded with zeros;
-    NaN where the present value has the same sign at both ends of the range.
+    NaN where the present value has the same sign at both ends of the range or
+    all flows are zero.
     """
     n = years.shape[0]
 
@@ -131,7 +132,7 @@ def _bisect_rates(years: np.ndarray, cfs: np.ndarray, lengths: np.ndarray) -> np
 
     lo, hi = np.full(n, X_LOW), np.full(n, X_HIGH)
     f_lo, f_hi = npv(lo), npv(hi)
-    has_root = (np.sign(f_lo) * np.sign(f_hi) <= 0) & (lengths > 0)
+    has_root = (np.sign(f_lo) * np.sign(f_hi) <= 0) & (lengths > 0) & (cfs != 0).any(axis=1)
     for _ in range(BISECTION_STEPS):
         mid = (lo + hi) / 2
         f_mid = npv(mid)

@@ -405,6 +405,12 @@ def trade_cashflows(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTO
     return out
 
 
+def cash_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The cash-flow panel without market quotes, which no total needs."""
+    out, _counts = cash_flow_panel(_panel(spark, folder), load_table(spark, folder, "pipe_set"), None)
+    return out
+
+
 TRADE_KEYS = ["PrimeKey_pbo", "LoanId", "trade_period", "MEPeriod_pbo", "Investor_pbosale", "path_final", "wire_date_final"]
 
 INVESTOR_TERMS = [
@@ -425,17 +431,17 @@ SERVICER_TERMS = [
 
 def total_cashflows_investor(spark: SparkSession, folder: str) -> DataFrame:
     """Net investor cash flow per retained trade month, with its terms."""
-    return trade_cashflows(spark, folder).select(*TRADE_KEYS, *INVESTOR_TERMS, "total_cashflows_investor")
+    return cash_totals(spark, folder).select(*TRADE_KEYS, *INVESTOR_TERMS, "total_cashflows_investor")
 
 
 def total_cashflows_servicer(spark: SparkSession, folder: str) -> DataFrame:
     """Net servicer cash flow per retained trade month, with its terms."""
-    return trade_cashflows(spark, folder).select(*TRADE_KEYS, *SERVICER_TERMS, "total_cashflows_servicer")
+    return cash_totals(spark, folder).select(*TRADE_KEYS, *SERVICER_TERMS, "total_cashflows_servicer")
 
 
 def cashflow_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Investor and servicer totals per final path and investor (the headline report)."""
-    return summarize_cash_flows(trade_cashflows(spark, folder))
+    return summarize_cash_flows(cash_totals(spark, folder))
 
 
 def summarize_cash_flows(cash_flows: DataFrame) -> DataFrame:

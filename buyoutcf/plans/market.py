@@ -14,23 +14,14 @@ def market_month_end_prices(spark: SparkSession, folder: str, cutoff: str = mark
     return market.month_end_prices(load_table(spark, folder, "hist_market"), cutoff)
 
 
-_MONTH_END_SELECT = """
-WITH last_days AS (
-    SELECT last_day(Date) AS month_end, max(Date) AS last_business_day
-    FROM hist_market GROUP BY last_day(Date)
-)
-SELECT ld.month_end AS qrm_month_end, ld.last_business_day AS qrm_last_business_day,
-       q.Prev_Date AS qrm_prev_date,
-       q.GN30_20_Price AS qrm_GN30_20_px_eom, q.GN30_25_Price AS qrm_GN30_25_px_eom,
-       q.GN30_30_Price AS qrm_GN30_30_px_eom, q.GN30_35_Price AS qrm_GN30_35_px_eom,
-       q.GN30_40_Price AS qrm_GN30_40_px_eom, q.GN30_45_Price AS qrm_GN30_45_px_eom,
-       q.GN30_50_Price AS qrm_GN30_50_px_eom, q.GN30_55_Price AS qrm_GN30_55_px_eom,
-       q.GN30_60_Price AS qrm_GN30_60_px_eom, q.GN30_65_Price AS qrm_GN30_65_px_eom,
-       q.GN30_70_Price AS qrm_GN30_70_px_eom,
-       q.UST_10Y AS qrm_UST_10Y_px_eom, q.PMMS30 AS qrm_PMMS_px_eom,
-       strftime(ld.month_end, '%Y%m') AS meperiod_qrm_market
-FROM last_days ld JOIN hist_market q ON ld.last_business_day = q.Date
-WHERE ld.month_end > DATE '2019-12-31'
+_PRICES = ", ".join(f"GN30_{coupon}_Price AS qrm_GN30_{coupon}_px_eom" for coupon in market.COUPONS)
+_MONTH_END_SELECT = f"""
+SELECT last_day(Date) AS qrm_month_end, Date AS qrm_last_business_day, Prev_Date AS qrm_prev_date,
+       {_PRICES}, UST_10Y AS qrm_UST_10Y_px_eom, PMMS30 AS qrm_PMMS_px_eom,
+       strftime(Date, '%Y%m') AS meperiod_qrm_market
+FROM hist_market
+WHERE last_day(Date) > DATE '2019-12-31'
+QUALIFY rank() OVER (PARTITION BY last_day(Date) ORDER BY Date DESC) = 1
 """
 
 MARKET_MONTH_END_PRICES_SQL = _MONTH_END_SELECT + "ORDER BY qrm_month_end\n"

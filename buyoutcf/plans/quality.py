@@ -27,7 +27,7 @@ def null_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Row and column counts of each input table."""
-    return quality.table_profile(load_tables(spark, folder, TABLE_NAMES))
+    return quality.table_profile({name: spark.read.parquet(f"{folder}/{name}.parquet") for name in TABLE_NAMES})
 
 
 TABLE_PROFILE_SQL = """

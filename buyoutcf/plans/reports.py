@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from buyoutcf.operators import cashflows as cf
 from buyoutcf.operators import reports, trades
 from buyoutcf.operators.pipeline import flagged_panel, joined_panel
-from buyoutcf.plans.cashflows import _REMIT_CTE, _FEE_SQL, trade_cashflows
+from buyoutcf.plans.cashflows import _REMIT_CTE, _FEE_SQL, cash_totals
 from buyoutcf.plans.sql_common import JOINED_CTE, SETTLE_DAYS_SQL, TRIMMED_CTE
 from buyoutcf.sources import load_table
 
@@ -70,7 +70,17 @@ SELECT months_to_redelivery, n_trades, n_trades / sum(n_trades) OVER () AS share
 
 def weighted_average_life(spark: SparkSession, folder: str) -> DataFrame:
     """Balance-weighted average terminal month per investor and final path."""
-    return reports.weighted_average_life(trade_cashflows(spark, folder))
+    return reports.weighted_average_life(cf.cash_flow_columns(flagged_panel(_panel(spark, folder), load_table(spark, folder, "pipe_set"))))
+
+
+def trade_npv_by_investor(spark: SparkSession, folder: str, rate: float = 0.05) -> DataFrame:
+    """Present value of investor cash per investor and final path, for counterparty reporting."""
+    return reports.npv_by_investor(cash_totals(spark, folder), _panel(spark, folder), rate)
+
+
+def servicer_pnl_by_sale_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Servicer earnings per sale month and final path, to follow buyout cohorts over time."""
+    return reports.servicer_pnl_by_sale_month(cash_totals(spark, folder), _panel(spark, folder))
 
 
 def investor_balance_by_month(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,8 +22,9 @@ COUNTERPARTY_INVESTORS = ("TO", "MM")
 # CSV with a header row, text kept exactly (Spark trims blanks by default).
 CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-# Column names left behind when a table passed through a pandas index.
-INDEX_COLUMNS = ("Unnamed: 0", "index", "level_0", "__index_level_0__")
+# Column names left behind when a table passed through a pandas index, in lower
+# case; unnamed ones start with "Unnamed".
+INDEX_COLUMNS = ("index", "level_0", "__index_level_0__")
 
 
 def run_date_text(run_date: dt.date | str | None = None) -> str:
@@ -106,7 +107,7 @@ def reload_results(spark: SparkSession, path: str, schema: StructType | None = N
         df = reader.options(**CSV_OPTIONS).csv(path)
     else:
         df = reader.parquet(path)
-    df = df.drop(*[c for c in INDEX_COLUMNS if c in df.columns])
+    df = df.drop(*[c for c in df.columns if c.lower() in INDEX_COLUMNS or c.startswith("Unnamed")])
     numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
     return df.fillna(0, subset=numeric) if numeric else df
 

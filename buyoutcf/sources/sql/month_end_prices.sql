@@ -1,31 +1,25 @@
--- Quotes of the last quoted day of each calendar month ending after :cutoff.
--- A date quoted twice gives two rows.
-WITH quotes AS (
-    SELECT *, last_day(Date) AS month_end
+-- The latest quotes of every month that ends after :cutoff; a date quoted twice gives two rows.
+SELECT
+    last_day(Date) AS qrm_month_end,
+    Date AS qrm_last_business_day,
+    Prev_Date AS qrm_prev_date,
+    GN30_20_Price AS qrm_GN30_20_px_eom,
+    GN30_25_Price AS qrm_GN30_25_px_eom,
+    GN30_30_Price AS qrm_GN30_30_px_eom,
+    GN30_35_Price AS qrm_GN30_35_px_eom,
+    GN30_40_Price AS qrm_GN30_40_px_eom,
+    GN30_45_Price AS qrm_GN30_45_px_eom,
+    GN30_50_Price AS qrm_GN30_50_px_eom,
+    GN30_55_Price AS qrm_GN30_55_px_eom,
+    GN30_60_Price AS qrm_GN30_60_px_eom,
+    GN30_65_Price AS qrm_GN30_65_px_eom,
+    GN30_70_Price AS qrm_GN30_70_px_eom,
+    UST_10Y AS qrm_UST_10Y_px_eom,
+    PMMS30 AS qrm_PMMS_px_eom,
+    date_format(Date, 'yyyyMM') AS meperiod_qrm_market
+FROM (
+    SELECT *, rank() OVER (PARTITION BY trunc(Date, 'MM') ORDER BY Date DESC) AS days_back
     FROM hist_market
-    WHERE last_day(Date) > CAST(:cutoff AS DATE)
-),
-last_days AS (
-    SELECT month_end, max(Date) AS last_day FROM quotes GROUP BY month_end
 )
-SELECT
-    q.month_end AS qrm_month_end,
-    q.Date AS qrm_last_business_day,
-    q.Prev_Date AS qrm_prev_date,
-    q.GN30_20_Price AS qrm_GN30_20_px_eom,
-    q.GN30_25_Price AS qrm_GN30_25_px_eom,
-    q.GN30_30_Price AS qrm_GN30_30_px_eom,
-    q.GN30_35_Price AS qrm_GN30_35_px_eom,
-    q.GN30_40_Price AS qrm_GN30_40_px_eom,
-    q.GN30_45_Price AS qrm_GN30_45_px_eom,
-    q.GN30_50_Price AS qrm_GN30_50_px_eom,
-    q.GN30_55_Price AS qrm_GN30_55_px_eom,
-    q.GN30_60_Price AS qrm_GN30_60_px_eom,
-    q.GN30_65_Price AS qrm_GN30_65_px_eom,
-    q.GN30_70_Price AS qrm_GN30_70_px_eom,
-    q.UST_10Y AS qrm_UST_10Y_px_eom,
-    q.PMMS30 AS qrm_PMMS_px_eom,
-    date_format(q.month_end, 'yyyyMM') AS meperiod_qrm_market
-FROM quotes q
-JOIN last_days l ON q.month_end = l.month_end AND q.Date = l.last_day
+WHERE days_back = 1 AND last_day(Date) > CAST(:cutoff AS DATE)
 ORDER BY qrm_month_end
