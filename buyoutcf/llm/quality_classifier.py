@@ -110,7 +110,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAIN
     parts = []
     for condition in (F.col("label").isNotNull(), F.col("label").isNull()):
         part = seen.where(condition).orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows).toPandas()
-        parts.append((part["label"].to_numpy(float), [np.array(part[v].tolist()).reshape(len(part), -1) for v in ("rates", "page")]))
+        parts.append((part["label"].to_numpy(float), [np.array(part[v].tolist()) for v in ("rates", "page")]))
     (y, views), (_, others) = parts
     if len(set(y)) < 2:
         score = F.when(F.col("blank"), 0.0).otherwise(1.0)

@@ -117,7 +117,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
         at, share = isotonic(trees.odds(x[part == 4]), y[part == 4])
 
         def predict(rows: pd.Series) -> pd.Series:
-            odds = trees.odds(np.array(rows.tolist()).reshape(len(rows), -1))
+            odds = trees.odds(np.array(rows.tolist()).reshape(len(rows), x.shape[1]))
             # A trace of the uncalibrated score keeps apart what calibration levels.
             return pd.Series(0.98 * np.interp(odds, at, share) + 0.02 / (1 + np.exp(-odds)))
 
