@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buyoutcf.operators.pipeline import flagged_panel
 from buyoutcf.plans.cashflows import trade_cashflows
-from buyoutcf.session import work_dir
 from buyoutcf.sinks.exports import (
     counterparty_rows,
+    export_base,
     export_dated,
     folder_row_counts,
     reload_results,
@@ -27,11 +27,6 @@ from buyoutcf.sources import load_table
 SPLIT_COLUMNS = ("Investor_pbosale", "path_final")
 
 
-def export_base(spark: SparkSession) -> str:
-    """Base folder of all exports of this session."""
-    return f"{work_dir(spark)}/exports"
-
-
 def cashflow_export(spark: SparkSession, folder: str, run_date: dt.date | str | None = None) -> DataFrame:
     """Write the full cash-flow panel to ``cashflows_<YYYYMMDD>``; return the written rows."""
     path = export_dated(trade_cashflows(spark, folder), export_base(spark), "cashflows", run_date)

@@ -2,26 +2,31 @@
 
 Every export goes to a folder named with the run date under a base folder
 the caller names (a shared location on a cluster). Writing the same run
-date again replaces that date's output and leaves other dates alone.
-Writes are ordinary Spark jobs through the Parquet commit protocol: each
-task writes its own files and the folder only appears complete once the
-job commits, so a lost executor just reruns its tasks.
+date again replaces that date's output and leaves other dates alone. The
+new output is complete before it takes the place of the earlier one, which
+stays beside it, so a failed rerun leaves the earlier output as it was.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
+from buyoutcf.session import work_dir
+
 # Counterparties that receive their own copy of the cash-flow rows.
 COUNTERPARTY_INVESTORS = ("TO", "MM")
 
 # CSV with a header row, text kept exactly (Spark trims blanks by default).
 CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+# Rows from which a folder is written by more than one task.
+ROWS_PER_FILE = 1_000_000
+
 # Column names left behind when a table passed through a pandas index, in lower
 # case; unnamed ones start with "Unnamed".
 INDEX_COLUMNS = ("index", "level_0", "__index_level_0__")
@@ -41,52 +46,68 @@ def dated_folder(base: str, name: str, run_date: dt.date | str | None = None) ->
     return f"{base.rstrip('/')}/{name}_{run_date_text(run_date)}"
 
 
+def export_base(spark: SparkSession) -> str:
+    """Base folder of the exports of named jobs: ``exports`` in the session's shared work folder."""
+    return f"{work_dir(spark)}/exports"
+
+
 def export_dated(
     df: DataFrame,
     base: str,
     name: str,
     run_date: dt.date | str | None = None,
     partition_by: tuple[str, ...] = (),
-    salt_buckets: int | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
     fmt: str = "parquet",
 ) -> str:
     """Write ``df`` to its dated folder, replacing that date's earlier output.
 
-    Returns the folder written. The whole dated folder is replaced (static
-    overwrite), so a rerun never leaves folders of an earlier run behind.
-    With ``partition_by`` the rows are spread into one sub-folder per value
-    combination. The data is first shuffled on those columns plus a salt
-    of ``salt_buckets`` values (a hash of the whole row, so a recomputed
-    task sends every row to the same place again). Each task then writes
-    few folders, and a folder holding a large share of all rows is still
-    written by many tasks. ``salt_buckets`` defaults to the session's
-    shuffle partition count. ``fmt`` is ``parquet`` (zstd) or ``csv``
-    (with a header row, for spreadsheets).
+    Returns the folder written. A rerun never leaves folders of an earlier run
+    in it: the earlier output is moved to ``<folder>.replaced-<id>`` once the new
+    one is complete. With ``partition_by`` the rows are spread into one
+    sub-folder per value combination (see ``spread_for_folders``). ``fmt`` is
+    ``parquet`` (zstd) or ``csv`` (with a header row, for spreadsheets).
     """
-    path = dated_folder(base, name, run_date)
-    writer_df = spread_for_folders(df, partition_by, salt_buckets) if partition_by else df
-    writer = writer_df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    spark = df.sparkSession
+    path, run = dated_folder(base, name, run_date), uuid.uuid4().hex
+    writer = (spread_for_folders(df, partition_by, rows_per_file) if partition_by else df).write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    new = f"{path}.new-{run}"
     if fmt == "csv":
-        writer.options(**CSV_OPTIONS).csv(path)
+        writer.options(**CSV_OPTIONS).csv(new)
     else:
-        writer.option("compression", "zstd").parquet(path)
+        writer.option("compression", "zstd").parquet(new)
+    _switch(spark, new, path, f"{path}.replaced-{run}")
     return path
 
 
-def spread_for_folders(df: DataFrame, partition_by: tuple[str, ...], salt_buckets: int | None = None) -> DataFrame:
+def _switch(spark: SparkSession, new: str, path: str, aside: str) -> None:
+    """Move ``new`` to ``path``, and what is there to ``aside``."""
+    new, path, aside = map(spark.sparkContext._jvm.org.apache.hadoop.fs.Path, (new, path, aside))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    moves = [(path, aside)] if fs.exists(path) else []
+    for source, target in [*moves, (new, path)]:
+        if not fs.rename(source, target):
+            raise OSError(f"{source} could not be moved to {target}")
+
+
+def spread_for_folders(df: DataFrame, partition_by: tuple[str, ...], rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Shuffle rows on the folder columns plus a salt, ready for ``partitionBy``.
 
-    The salt is a hash of the whole row modulo ``salt_buckets`` (default:
-    the session's shuffle partition count), so one folder's rows spread
-    over many tasks and a recomputed task sends every row where it went
-    before.
+    Each folder gets as many salts as its rows need, so a small folder is one
+    file at any number of partitions and a folder with a third of all rows is
+    written by many tasks. The salt is a hash of the whole row: a recomputed task
+    sends every row where it went before. Rows are counted by the folder columns
+    alone; the counts are joined to the rows, broadcast when few.
     """
-    if salt_buckets is None:
-        salt_buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets))
-    return df.repartition(*[F.col(c) for c in partition_by], salt)
+    keys = {c: f"_folder_{i}" for i, c in enumerate(partition_by)}
+    sizes = df.groupBy(*[F.col(c).alias(k) for c, k in keys.items()]).agg(
+        F.ceil(F.count(F.lit(1)) / rows_per_file).alias("_files"))
+    same = [df[c].eqNullSafe(sizes[k]) for c, k in keys.items()]
+    salt = F.pmod(F.xxhash64(*[df[c] for c in df.columns]), F.col("_files"))
+    spread = df.join(sizes, same).withColumn("_salt", salt)
+    return spread.repartition(*partition_by, "_salt").select(*df.columns)
 
 
 def counterparty_rows(cash_flows: DataFrame, investors: tuple[str, ...] = COUNTERPARTY_INVESTORS) -> DataFrame:

@@ -1,10 +1,10 @@
 """Tables kept current by streams: rows replaced by key, folders rewritten per batch.
 
 A streaming query hands each micro-batch to ``foreachBatch``; these sinks
-merge it into a Parquet table split into folders, rewriting only the
-folders the batch touches (Spark's dynamic partition overwrite: written
-to a staging folder, swapped in at job commit). Every rewritten folder
-receives rows of the batch, so none is ever left stale or emptied.
+merge it into a Parquet table split into folders, writing new versions of
+only the folders the batch touches (see ``versions``): a stop at any point
+leaves the earlier content in place. Every rewritten folder receives rows of
+the batch, so none is ever left stale or emptied.
 
 A batch can be handed over twice after a failure (once before and once
 after restart). Both merges here give the same table when a batch is
@@ -18,36 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from buyoutcf.operators.broadcast import DEFAULT_BROADCAST_ROW_LIMIT
+from buyoutcf.sinks.versions import read_folders, write_folders
 
 BUCKET = "_bucket"
 BATCH = "_batch_id"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
-def _stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    return spark.read.schema(schema).parquet(path)
-
-
-def _write_folders(df: DataFrame, path: str, folder_col: str) -> None:
-    (
-        df.repartition(F.col(folder_col))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "zstd")
-        .partitionBy(folder_col)
-        .parquet(path)
-    )
-
-
 def bucket_of(key: str, buckets: int):
     """Folder number of a key: a hash of it modulo ``buckets``."""
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
@@ -68,7 +44,7 @@ def replace_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str, b
         if not per_folder:
             return
         touched = sorted(per_folder)
-        stored = _stored(spark, path, rows.schema)
+        stored = read_folders(spark, path, rows.schema)
         merged = rows
         if stored is not None:
             keys = rows.select(key)
@@ -76,17 +52,16 @@ def replace_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str, b
                 keys = F.broadcast(keys)
             kept = stored.filter(F.col(BUCKET).isin(touched)).join(keys, key, "left_anti")
             merged = kept.select(*rows.columns).unionByName(rows)
-        _write_folders(merged, path, BUCKET)
+        write_folders(merged, path, BUCKET)
     finally:
         rows.unpersist()
 
 
 def read_keyed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The current table without its folder column (empty before any batch)."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
     with_bucket = StructType(list(schema.fields)).add(BUCKET, IntegerType())
-    return spark.read.schema(with_bucket).parquet(path).drop(BUCKET)
+    stored = read_folders(spark, path, with_bucket)
+    return spark.createDataFrame([], schema) if stored is None else stored.drop(BUCKET)
 
 
 def keep_latest_per_folder(
@@ -105,13 +80,13 @@ def keep_latest_per_folder(
         touched = sorted(r[0] for r in rows.select(folder_col).distinct().collect())  # calendar months
         if not touched:
             return
-        stored = _stored(spark, path, rows.schema)
+        stored = read_folders(spark, path, rows.schema)
         candidates = rows
         if stored is not None:
             earlier = stored.filter(F.col(folder_col).isin(touched) & (F.col(BATCH) != F.lit(int(batch_id))))
             candidates = earlier.select(*rows.columns).unionByName(rows)
         latest = F.max(order_col).over(Window.partitionBy(folder_col))
         merged = candidates.withColumn("_latest", latest).filter(F.col(order_col) == F.col("_latest")).drop("_latest")
-        _write_folders(merged, path, folder_col)
+        write_folders(merged, path, folder_col)
     finally:
         rows.unpersist()

@@ -7,10 +7,9 @@ touched month survive unless the delivery restates their trade month,
 and every delivered row is added. Untouched months are never read or
 written, so the cost follows the delivery, not the stored history.
 
-The write is Spark's dynamic partition overwrite: tasks write into a
-staging folder and the touched month folders are swapped in when the
-job commits, so a lost executor only reruns its tasks and a failed job
-leaves the stored panel as it was.
+A merge writes new versions of the touched month folders beside the old
+ones (see ``versions``), so a lost executor only reruns its tasks and a
+merge that fails at any point leaves the stored panel as it was.
 """
 
 from __future__ import annotations
@@ -21,15 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyoutcf.operators.broadcast import bounded_broadcast
-from buyoutcf.sinks.exports import spread_for_folders
+from buyoutcf.sinks.versions import read_folders, write_folders
 
 MONTH = "MEPeriod_pbo"
-# A trade month: the trade, its month counter since sale, and the month.
-# The month is part of the key, so a restatement always lands in the
-# folder it replaces; a row of the same trade and counter in another
-# month is a conflicting record (the key-duplicate check reports those),
-# not a restatement.
-TRADE_MONTH = ("PrimeKey_pbo", "trade_period", MONTH)
+# A trade month: a restatement replaces every stored row of the same trade and
+# month, whatever its other columns say.
+TRADE_MONTH = ("PrimeKey_pbo", MONTH)
 
 
 @dataclass(frozen=True)
@@ -42,21 +38,17 @@ class UpsertReport:
 
 
 def store_panel(panel: DataFrame, path: str) -> str:
-    """Write ``panel`` as a new stored panel at ``path`` (replacing it), split by month."""
-    (
-        spread_for_folders(panel, (MONTH,))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("compression", "zstd")
-        .partitionBy(MONTH)
-        .parquet(path)
-    )
+    """Write ``panel`` as a new stored panel at ``path``, split by month. The folder must not hold one yet."""
+    if read_folders(panel.sparkSession, path, panel.schema) is not None:
+        raise FileExistsError(f"{path} holds a stored panel; merge into it or name another folder")
+    write_folders(panel, path, MONTH)
     return path
 
 
 def read_stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """The stored panel with the columns and types of ``like`` (no inference)."""
-    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+    stored = read_folders(spark, path, like.schema)
+    return spark.createDataFrame([], like.schema) if stored is None else stored
 
 
 def upsert_months(
@@ -90,13 +82,6 @@ def upsert_months(
     rows_before = touched.count()
     rows_delivered = delivered.count()
     merged = kept.unionByName(delivered)
-    (
-        spread_for_folders(merged, (MONTH,))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "zstd")
-        .partitionBy(MONTH)
-        .parquet(path)
-    )
+    write_folders(merged, path, MONTH)
     rewritten = read_stored(spark, path, delivered).filter(F.col(MONTH).isin(months)).count()
     return UpsertReport(tuple(months), rows_before - (rewritten - rows_delivered), rows_delivered)

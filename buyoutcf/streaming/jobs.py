@@ -17,7 +17,8 @@ from buyoutcf.operators.panel import join_redelivery
 from buyoutcf.operators.redelivery import REDELIVERY_PL_COLUMNS, redelivery_pl
 from buyoutcf.operators.trades import TRADE, states_from_parts, trade_parts
 from buyoutcf.functions.parsing import yyyymm_text
-from buyoutcf.sinks.keyed_store import keep_latest_per_folder, path_exists, read_keyed, replace_by_key
+from buyoutcf.sinks.keyed_store import keep_latest_per_folder, read_keyed, replace_by_key
+from buyoutcf.sinks.versions import read_folders
 
 # Folders of the trade-outcome table (a hash of the trade key picks one).
 OUTCOME_BUCKETS = 64
@@ -146,6 +147,7 @@ def start_month_end_prices(
 
 def read_month_end_prices(spark: SparkSession, table_path: str) -> DataFrame:
     """Current month-end prices, sorted by month end (empty before any batch)."""
-    if not path_exists(spark, table_path):
+    stored = read_folders(spark, table_path, MONTH_END_SCHEMA)
+    if stored is None:
         return spark.createDataFrame([], MONTH_END_SCHEMA)
-    return spark.read.schema(MONTH_END_SCHEMA).parquet(table_path).select(*MONTH_END_COLUMNS).orderBy("qrm_month_end")
+    return stored.select(*MONTH_END_COLUMNS).orderBy("qrm_month_end")

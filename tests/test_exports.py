@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from buyoutcf.operators.pipeline import flagged_panel
-from buyoutcf.sinks.exports import dated_folder, export_dated, folder_row_counts, reload_results
+from buyoutcf.sinks.exports import dated_folder, export_dated, folder_row_counts, reload_results, spread_for_folders
 from buyoutcf.sources import load_table
 
 
@@ -72,29 +73,32 @@ def test_watch_list_from_csv(spark, odd, scratch):
     assert sorted(from_csv.collect()) == sorted(from_table.collect())
 
 
-def test_hot_folder_is_written_by_many_tasks(spark):
-    from pyspark.sql import functions as F
-
-    from buyoutcf.sinks.exports import spread_for_folders
-
-    # a third of all rows share one folder value
+def test_files_follow_folder_size(spark):
+    # a third of all rows share one folder value, some have none
     df = spark.range(30000).select(
-        F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise((F.col("id") % 50).cast("string")).alias("folder"),
+        F.when(F.col("id") % 3 == 0, F.lit("HOT")).when(F.col("id") % 50 > 0, (F.col("id") % 50).cast("string")).alias("folder"),
         F.col("id"),
     )
-    # tiny data would otherwise be merged into one partition by adaptive execution
-    key = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "1KB")
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
     try:
-        tagged = spread_for_folders(df, ("folder",), salt_buckets=8).withColumn("task", F.spark_partition_id())
-        got = {
-            r.hot: (r.tasks, r.n)
-            for r in tagged.groupBy((F.col("folder") == "HOT").alias("hot"))
-            .agg(F.count_distinct("task").alias("tasks"), F.count(F.lit(1)).alias("n"))
-            .collect()
-        }
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        tagged = spread_for_folders(df, ("folder",), rows_per_file=1000).withColumn("task", F.spark_partition_id())
+        rows = tagged.groupBy("folder").agg(F.count_distinct("task").alias("tasks"), F.count(F.lit(1)).alias("n")).collect()
     finally:
-        spark.conf.set(key, before)
-    assert got[True][0] >= 3 and got[True][1] == 10000
-    assert got[False][1] == 20000
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    got = {r.folder: (r.tasks, r.n) for r in rows}
+    assert sum(n for _, n in got.values()) == 30000 and len(got) == 51
+    tasks, n = got.pop("HOT")
+    assert n == 10000 and tasks >= 6
+    assert all(tasks == 1 for tasks, _ in got.values())
+
+
+def test_failed_rerun_keeps_the_earlier_output(spark, scratch):
+    path = export_dated(spark.range(3), scratch, "t", "2024-01-01")
+    broken = spark.range(3).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="made to fail"):
+        export_dated(broken, scratch, "t", "2024-01-01")
+    assert spark.read.parquet(path).count() == 3

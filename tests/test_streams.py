@@ -17,6 +17,7 @@ from buyoutcf.operators.pipeline import flagged_panel, joined_panel
 from buyoutcf.operators.redelivery import redelivery_pl
 from buyoutcf.operators.trades import trade_states
 from buyoutcf.sinks.keyed_store import keep_latest_per_folder, read_keyed, replace_by_key
+from buyoutcf.sinks.versions import read_folders
 from buyoutcf.sources import load_table
 from buyoutcf.streaming import jobs
 from buyoutcf.streaming.sources import stream_table
@@ -113,7 +114,7 @@ def test_month_end_ties_and_replayed_batch(spark, scratch):
     same_day = spark.createDataFrame([("202401", 3, 13.0), ("202402", 1, 14.0)], "m string, d int, v double")
     keep_latest_per_folder(spark, same_day, 1, path, "m", "d")
     keep_latest_per_folder(spark, same_day, 1, path, "m", "d")  # the same batch handed over again
-    stored = spark.read.schema("d int, v double, _batch_id bigint, m string").parquet(path)
+    stored = read_folders(spark, path, spark.createDataFrame([], "d int, v double, m string").schema)
     got = sorted(tuple(r) for r in stored.select("m", "d", "v").collect())
     assert got == [("202401", 3, 11.0), ("202401", 3, 13.0), ("202402", 2, 12.0)]
 
