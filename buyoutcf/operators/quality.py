@@ -55,12 +55,12 @@ def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
 def panel_key_duplicates(panel: DataFrame) -> DataFrame:
     """Trade months present more than once: row count and distinct versions.
 
-    Exact repeats are collapsed first (map-side), so a trade month repeated
-    many times costs one row per version in the second aggregation.
+    Keys alone are counted first; whole rows are compared only for keys that
+    occur more than once. Exact repeats are collapsed map-side, so a trade month
+    repeated many times costs one row per version in the last aggregation.
     """
-    versions = panel.groupBy(*panel.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        versions.groupBy("PrimeKey_pbo", "trade_period")
-        .agg(F.sum("_n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).cast("bigint").alias("n_versions"))
-        .filter(F.col("n_rows") > 1)
-    )
+    key = ["PrimeKey_pbo", "trade_period"]
+    repeated = panel.groupBy(*[F.col(c).alias(f"_{c}") for c in key]).agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1")
+    same = [panel[c].eqNullSafe(repeated[f"_{c}"]) for c in key]
+    versions = panel.join(repeated, same, "left_semi").groupBy(*panel.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return versions.groupBy(*key).agg(F.sum("_n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).cast("bigint").alias("n_versions"))

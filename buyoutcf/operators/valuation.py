@@ -29,9 +29,12 @@ DAYS_PER_YEAR = 365.0
 
 # Bisection is on x = ln(1 + rate) in [X_LOW, X_HIGH], i.e. annual rates
 # from about -99.995% to about 2.2 million percent; every step halves the
-# bracket, so BISECTION_STEPS steps leave it narrower than 1e-20.
+# bracket, so BISECTION_STEPS steps leave it as narrow as a double can tell.
 X_LOW, X_HIGH = -10.0, 10.0
 BISECTION_STEPS = 80
+# Points of that range at which the present value is looked at for a change of
+# sign; they lie closest around a rate of zero.
+SEARCH_POINTS = X_HIGH * np.sinh(np.linspace(-5, 5, 121)) / math.sinh(5)
 
 # Cash-flow columns valued from each side of the trade.
 SIDES = {"investor": "total_cashflows_investor", "servicer": "total_cashflows_servicer"}
@@ -121,18 +124,25 @@ IRR_CHUNK_ROWS = 2048
 def _bisect_rates(years: np.ndarray, cfs: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Annual rates solving sum cf * exp(-x * years) == 0, one per row, by bisection on x.
 
-    ``years`` and ``cfs`` are (rows, width) matrices padded with zeros;
-    NaN where the present value has the same sign at both ends of the range or
-    all flows are zero.
+    ``years`` and ``cfs`` are (rows, width) matrices padded with zeros. Of
+    several rates the one nearest to zero is taken, measured on x. NaN where the
+    present value changes its sign nowhere in the range or all flows are zero.
     """
-    n = years.shape[0]
 
     def npv(x):
         return (cfs * np.exp(-x[:, None] * years)).sum(axis=1)
 
-    lo, hi = np.full(n, X_LOW), np.full(n, X_HIGH)
-    f_lo, f_hi = npv(lo), npv(hi)
-    has_root = (np.sign(f_lo) * np.sign(f_hi) <= 0) & (lengths > 0) & (cfs != 0).any(axis=1)
+    n = len(years)
+    lo, hi, f_lo = np.full(n, np.nan), np.full(n, np.nan), np.zeros(n)
+    far = np.full(n, np.inf)
+    at, f_at = SEARCH_POINTS[0], npv(np.full(n, SEARCH_POINTS[0]))
+    for x in SEARCH_POINTS[1:]:
+        f_x = npv(np.full(n, x))
+        nearer = (np.sign(f_at) * np.sign(f_x) <= 0) & (abs(at + x) < far)
+        lo[nearer], hi[nearer], f_lo[nearer], far[nearer] = at, x, f_at[nearer], abs(at + x)
+        at, f_at = x, f_x
+    has_root = np.isfinite(far) & (lengths > 0) & (cfs != 0).any(axis=1)
+    lo, hi = np.where(has_root, lo, 0.0), np.where(has_root, hi, 0.0)
     for _ in range(BISECTION_STEPS):
         mid = (lo + hi) / 2
         f_mid = npv(mid)
@@ -163,9 +173,8 @@ def _irr_batch(years: pd.Series, cfs: pd.Series) -> pd.Series:
 def irr_from_flows(flows: Column) -> Column:
     """Annual rate r with sum cf / (1 + r) ** years == 0, by bisection.
 
-    Null when the present value has the same sign at both ends of the
-    search range (no root there, e.g. all flows of one sign). With more
-    than one sign change several roots may exist; one of them is returned.
+    Null when no rate in the search range does so (e.g. all flows of one
+    sign) or all flows are zero. Of several such rates, the one nearest to zero.
 
     The search runs in an Arrow-batched pandas UDF that solves a whole
     batch of trades at once as numpy matrices. Written as nested SQL

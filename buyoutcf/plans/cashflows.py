@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -20,6 +22,7 @@ from buyoutcf.plans.sql_common import (
     lenient_date_sql,
     lenient_double_sql,
 )
+from buyoutcf.sinks.exports import export_base, export_counts, export_dated
 from buyoutcf.sources import load_table
 from buyoutcf.sources.tables import table_schema
 
@@ -377,11 +380,17 @@ _NUMERIC_PANEL_COLUMNS = {
 }
 
 
-def fill_and_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Trimmed panel (panel columns), numeric gaps filled with 0, exact repeats removed."""
+def fill_and_dedup(spark: SparkSession, folder: str, run_date: dt.date | str | None = None) -> DataFrame:
+    """Trimmed panel (panel columns), numeric gaps filled with 0, exact repeats removed.
+
+    The rows are written to the dated export ``trimmed_panel``, and the number of
+    rows before, after and removed to ``trimmed_panel_counts``.
+    """
     trimmed = _flagged(spark, folder).withColumnRenamed(PANEL_INVESTOR, "EBO_Investor").select(*PANEL_COLUMNS)
-    deduped, _counts = drop_exact_duplicates(cf.fill_numeric(trimmed, non_null=("PrimeKey_pbo",)))
-    return deduped
+    deduped, counts = drop_exact_duplicates(cf.fill_numeric(trimmed, non_null=("PrimeKey_pbo",)))
+    path = export_dated(deduped, export_base(spark), "trimmed_panel", run_date)
+    export_counts(spark, counts.get(), "trimmed_panel_counts", run_date)
+    return spark.read.schema(deduped.schema).parquet(path)
 
 
 FILL_AND_DEDUP_SQL = (

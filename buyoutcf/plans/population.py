@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyoutcf.operators import panel as panel_ops
+from buyoutcf.sinks.exports import counterparty_rows, export_base, export_counts, export_dated
 from buyoutcf.sources import load_table
 from buyoutcf.sources.population import sale_population, tracker_population
 
-# Counterparties with their own exhibits.
-COUNTERPARTY_INVESTORS = ("TO", "MM")
-
 
 def loan_population(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct loans of the sale table."""
@@ -21,10 +21,16 @@ def loan_population(spark: SparkSession, folder: str) -> DataFrame:
 LOAN_POPULATION_SQL = "SELECT DISTINCT LoanID AS LoanId FROM pbo_sale WHERE LoanID IS NOT NULL"
 
 
-def loan_population_from_tracker(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct integer loan numbers of the hand-kept watch list."""
-    population, _report = tracker_population(load_table(spark, folder, "tracker_loans"))
-    return population
+def loan_population_from_tracker(spark: SparkSession, folder: str, run_date: dt.date | str | None = None) -> DataFrame:
+    """Distinct integer loan numbers of the hand-kept watch list.
+
+    They are written to the dated export ``watch_list_loans``, and the number of
+    values read and of unreadable ones dropped to ``watch_list_counts``.
+    """
+    population, report = tracker_population(load_table(spark, folder, "tracker_loans"))
+    path = export_dated(population, export_base(spark), "watch_list_loans", run_date)
+    export_counts(spark, report.get(), "watch_list_counts", run_date)
+    return spark.read.schema(population.schema).parquet(path)
 
 
 LOAN_POPULATION_FROM_TRACKER_SQL = """
@@ -62,11 +68,11 @@ GROUP BY LoanId
 """
 
 
-def investor_subset(spark: SparkSession, folder: str) -> DataFrame:
-    """Panel rows of the counterparties TO and MM."""
-    return load_table(spark, folder, "trade_panel").filter(
-        F.col("Investor_pbosale").isin(*COUNTERPARTY_INVESTORS)
-    )
+def investor_subset(spark: SparkSession, folder: str, run_date: dt.date | str | None = None) -> DataFrame:
+    """Panel rows of the counterparties TO and MM, written to the dated export ``panel_counterparties``."""
+    rows = counterparty_rows(load_table(spark, folder, "trade_panel"))
+    path = export_dated(rows, export_base(spark), "panel_counterparties", run_date)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 INVESTOR_SUBSET_SQL = "SELECT * FROM trade_panel WHERE Investor_pbosale IN ('TO', 'MM')"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from buyoutcf.operators import trades
 from buyoutcf.operators.pipeline import flagged_panel, joined_panel
 from buyoutcf.plans.sql_common import JOINED_CTE, TRIMMED_CTE
+from buyoutcf.sinks.exports import export_base, export_dated
 from buyoutcf.sources import load_table
 
-log = logging.getLogger(__name__)
-
 
 def _joined(spark: SparkSession, folder: str) -> DataFrame:
     return joined_panel(load_table(spark, folder, "trade_panel"), load_table(spark, folder, "pipe_set"))
@@ -156,20 +155,28 @@ FROM paths
 """
 
 
-def periods_per_key(spark: SparkSession, folder: str) -> DataFrame:
-    """Retained months per trade (second-source key); logs keys with none."""
+def periods_per_key(spark: SparkSession, folder: str, run_date: dt.date | str | None = None) -> DataFrame:
+    """Retained months per trade (second-source key).
+
+    The counts are written to the dated export ``periods_per_key``, and keys of the
+    panel that kept no month, normally none, to ``keys_without_periods``.
+    """
     counts = (
         _flagged(spark, folder)
         .filter(F.col("PrimeKey").isNotNull())
         .groupBy("PrimeKey")
         .agg(F.count(F.lit(1)).alias("n_periods"))
     )
+    path = export_dated(counts, export_base(spark), "periods_per_key", run_date)
+    counts = spark.read.schema(counts.schema).parquet(path)
+    missing = keys_without_periods(load_table(spark, folder, "trade_panel"), counts)
+    export_dated(missing, export_base(spark), "keys_without_periods", run_date)
     return counts
 
 
-def keys_without_periods(counts: DataFrame) -> DataFrame:
-    """Keys whose count is zero; a completeness check that should come back empty."""
-    return counts.filter(F.col("n_periods") == 0)
+def keys_without_periods(panel: DataFrame, counts: DataFrame) -> DataFrame:
+    """Keys of the panel that have no count; a completeness check that should come back empty."""
+    return panel.select("PrimeKey").filter(F.col("PrimeKey").isNotNull()).distinct().join(counts, "PrimeKey", "left_anti")
 
 
 PERIODS_PER_KEY_SQL = f"""

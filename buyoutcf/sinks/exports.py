@@ -82,6 +82,12 @@ def export_dated(
     return path
 
 
+def export_counts(spark: SparkSession, counts: dict[str, int], name: str, run_date: dt.date | str | None = None) -> str:
+    """Write named counts of a job as one row to the dated folder ``name``."""
+    row = spark.createDataFrame([tuple(counts.values())], ", ".join(f"{c} bigint" for c in counts))
+    return export_dated(row.coalesce(1), export_base(spark), name, run_date)
+
+
 def _switch(spark: SparkSession, new: str, path: str, aside: str) -> None:
     """Move ``new`` to ``path``, and what is there to ``aside``."""
     new, path, aside = map(spark.sparkContext._jvm.org.apache.hadoop.fs.Path, (new, path, aside))

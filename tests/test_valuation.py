@@ -53,6 +53,19 @@ def test_irr_by_hand(spark):
     assert -3.0 / (1 + r) ** t1 + 4.0 / (1 + r) ** t2 == pytest.approx(0.0, abs=1e-9)
 
 
+def test_irr_of_several_rates_and_of_no_cash(spark):
+    rows = [
+        # made-up flows that balance at 10% and at 50%: -1 + 2.6 / (1+r) - 1.65 / (1+r)^2
+        (1, "2021-01-01", D(2021, 1, 1), "TO", "PIF", -100.0, 0.0),
+        (1, "2022-01-01", D(2021, 1, 1), "TO", "PIF", 260.0, 0.0),
+        (1, "2023-01-01", D(2021, 1, 1), "TO", "PIF", -165.0, 0.0),
+    ]
+    got = valuation.trade_irr(spark.createDataFrame(rows, COLS)).first()
+    assert got.investor_irr == pytest.approx(0.10, abs=1e-9)
+    assert got.investor_sign_changes == 2
+    assert got.servicer_irr is None
+
+
 def _dated(rows):
     """Per trade: earliest sale date and its (wire date, investor cash) pairs."""
     out = {}
