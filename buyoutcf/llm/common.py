@@ -11,6 +11,9 @@ from buyoutcf.session import work_dir
 
 #: A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Rows and bytes of texts that a Python worker is handed at a time; beside its
+#: heap, an executor holds several copies of such a batch for each of its cores.
+BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000", "spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -25,9 +28,17 @@ def stored(df: DataFrame) -> DataFrame:
     Later steps start from files that every executor reaches, so a lost
     executor costs no earlier work and nothing is computed twice.
     """
-    path = f"{work_dir(df.sparkSession)}/llm-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/llm-{uuid.uuid4().hex}"
+    before = {key: spark.conf.get(key) for key in BATCHES}
+    try:
+        for key, value in BATCHES.items():
+            spark.conf.set(key, value)
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def ascii_lower(text: Column) -> Column:
