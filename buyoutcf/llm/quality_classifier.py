@@ -109,7 +109,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAIN
     seen = rows.where(~F.col("blank")).join(known, "doc_id", "left").select("doc_id", "label", "rates", page.alias("page"))
     parts = []
     for condition in (F.col("label").isNotNull(), F.col("label").isNull()):
-        part = seen.where(condition).orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows).toPandas()
+        # Stored first: otherwise every partition would send as many rows to the driver.
+        part = stored(seen.where(condition).orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)).toPandas()
         parts.append((part["label"].to_numpy(float), [np.array(part[v].tolist()) for v in ("rates", "page")]))
     (y, views), (_, others) = parts
     if len(set(y)) < 2:
