@@ -6,18 +6,23 @@ start at an anchor are sorted: about one byte in forty. Those whose first bytes
 occur nowhere else are left out. The others are dealt to ranges by splitters from
 a sample; each range sorts its suffixes, and what precedes them, and compares
 neighbours. Suffixes that share their first ANCHOR bytes always fall in one range,
-so no comparison is lost at a boundary.
+so no comparison is lost at a boundary. Where so many share them that they would
+overfill a task, as behind a very common line, their windows are dealt out one by one
+by a hash of all their bytes instead.
 """
 
 from __future__ import annotations
 
 import hashlib
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from buyoutcf.llm.common import read_documents, stored
 from buyoutcf.llm.shingles import hash_runs
@@ -28,6 +33,8 @@ LENGTH, ANCHOR = 100, 24
 CHOICES = LENGTH - ANCHOR + 1
 #: Documents sampled for splitters, about.
 SAMPLED = 2_000
+#: Times that the sample must hold a beginning before it can count as common.
+SEEN_OFTEN = 10
 #: Bytes of text whose anchors are compared before they are dealt out.
 TOGETHER = 64_000_000
 
@@ -131,9 +138,51 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows(doc[twice], at[twice])
 
 
-def _suffixes(splitters: list[bytes]):
+def splits(sample: list[bytes], tasks: int, ranges: int) -> tuple[list[bytes], frozenset[bytes]]:
+    """Where ranges of suffixes begin, and beginnings too common for a range: those
+    of more suffixes than a task has on average, so fewer than there are tasks."""
+    often = max(SEEN_OFTEN, len(sample) / tasks)
+    common = frozenset(start for start, n in Counter(sample).items() if n > often)
+    rest = sorted(start for start in sample if start not in common)
+    return sorted({rest[len(rest) * i // ranges] for i in range(1, ranges)}) if rest else [], common
+
+
+def spans_of(doc: np.ndarray, start: np.ndarray) -> list[tuple[int, int, int]]:
+    """Spans (doc, start, end) that windows cover; those that start one after another share one."""
+    if not len(doc):
+        return []
+    order = np.lexsort((start, doc))
+    doc, start = doc[order], start[order]
+    new = np.concatenate(([True], (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1)))
+    a = np.flatnonzero(new)
+    z = np.concatenate((a[1:], [len(doc)])) - 1
+    return list(zip(doc[a].tolist(), start[a].tolist(), (start[z] + LENGTH).tolist(), strict=True))
+
+
+def first_windows(windows: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """The earliest of equal windows, and the spans of the others.
+
+    windows: rows of two halves of a hash, doc and start.
+    """
+    windows = windows[np.lexsort(windows.T[::-1])]
+    new = np.ones(len(windows), bool)
+    new[1:] = (windows[1:, :2] != windows[:-1, :2]).any(axis=1)
+    return windows[new], spans_of(windows[~new, 2], windows[~new, 3])
+
+
+def _windows(context: bytes, doc: int, start: int) -> np.ndarray:
+    """All windows of a stretch of text that starts at ``start``."""
+    n = len(context) - LENGTH + 1
+    out = np.empty((n, 4), np.int64)
+    out[:, :2] = np.frombuffer(b"".join(xxh3_128_digest(context[i : i + LENGTH]) for i in range(n)), np.int64).reshape(n, 2)
+    out[:, 2], out[:, 3] = doc, np.arange(start, start + n)
+    return out
+
+
+def _suffixes(splitters: list[bytes], common: frozenset[bytes], ranges: int):
     """Suffixes at marked anchors with what precedes them, by range. Of equal ones in a
-    batch the earliest is sorted; the others are known to be removed."""
+    batch the earliest is sorted; the others are known to be removed. Suffixes with a
+    common beginning give their windows instead, many packed in ``left``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = np.array(splitters, f"S{ANCHOR}")
@@ -157,11 +206,22 @@ def _suffixes(splitters: list[bytes]):
                     else:
                         rows[key] = (ids[i], a)
                 known += [(ids[i], a, b) for a, b in spans]
-            keys = list(rows)
+            keys, crowd = [], []
+            for key, (doc, a) in rows.items():
+                right, left, most, _ = key
+                if right[:ANCHOR] in common:
+                    crowd.append(_windows(left[::-1] + right, doc, a - most))
+                else:
+                    keys.append(key)
             # numpy drops trailing zero bytes when it compares, on both sides alike
             place = np.searchsorted(edges, np.array([k[0][:ANCHOR] for k in keys], f"S{ANCHOR}"), side="right") if keys else []
             out = [(int(p), r, lft, most, least, *rows[k]) for p, k, (r, lft, most, least) in zip(place, keys, keys, strict=True)]
-            out += [(d % (len(edges) + 1), None, None, b, 0, d, a) for d, a, b in known]
+            if crowd:
+                windows, again = first_windows(np.concatenate(crowd))
+                known += again
+                for p, who in _split(windows[:, 0] % ranges, ranges):
+                    out.append((p, None, windows[who].tobytes(), 0, 0, 0, 0))
+            out += [(d % ranges, None, None, b, 0, d, a) for d, a, b in known]
             types = (pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(list(zip(*out, strict=True)) or [[]] * 7, types, strict=True)],
@@ -206,40 +266,44 @@ def repeats(right: list[bytes], left: list[bytes], most: np.ndarray, least: np.n
         later = np.ones(len(rows), bool)
         later[first] = False
         spans.append((rows[later], np.full(later.sum(), before)))
-    if not any(len(rows) for rows, _ in spans):
+    if not spans:
         return []
     rows, before = (np.concatenate(c) for c in zip(*spans, strict=True))
-    order = np.lexsort((-before, rows))
-    rows, start = rows[order], (at[rows] - before)[order]
-    new = np.concatenate(([True], (rows[1:] != rows[:-1]) | (start[1:] != start[:-1] + 1)))
-    a, z = np.flatnonzero(new), np.concatenate((np.flatnonzero(new)[1:], [len(rows)])) - 1
-    return list(zip(doc[rows[a]].tolist(), start[a].tolist(), (start[z] + LENGTH).tolist(), strict=True))
+    return spans_of(doc[rows], at[rows] - before)
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans to remove from the rows of each range, which come one after another."""
-    now, rows = None, []
+    now, rows, windows = None, [], []
 
     def batch_of(spans: list[tuple[int, int, int]]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (list(zip(*spans, strict=True)) or [[]] * 3)], ["doc_id", "first", "end"])
 
     def found() -> pa.RecordBatch:
-        right, left, *numbers = zip(*rows, strict=True)
-        return batch_of(repeats(list(right), list(left), *(np.array(c, np.int64) for c in numbers)))
+        spans = []
+        if rows:
+            right, left, *numbers = zip(*rows, strict=True)
+            spans = repeats(list(right), list(left), *(np.array(c, np.int64) for c in numbers))
+        if windows:
+            spans += first_windows(np.concatenate(windows))[1]
+        return batch_of(spans)
 
     for batch in batches:
         known = []
-        for place, right, *rest in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if right is None:
-                known.append((rest[3], rest[4], rest[1]))
+        for place, right, left, *numbers in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if right is None and left is None:
+                known.append((numbers[2], numbers[3], numbers[0]))
                 continue
-            if place != now and rows:
+            if place != now and (rows or windows):
                 yield found()
-                rows = []
+                rows, windows = [], []
             now = place
-            rows.append((right, *rest))
+            if right is None:
+                windows.append(np.frombuffer(left, np.int64).reshape(-1, 4))
+            else:
+                rows.append((right, left, *numbers))
         yield batch_of(known)
-    if rows:
+    if rows or windows:
         yield found()
 
 
@@ -282,18 +346,17 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     marks = probes.repartition(buckets, "bucket").mapInArrow(_repeated, "doc_id long, at long")
     marks = marks.groupBy("doc_id").agg(F.collect_list("at").alias("marks"))
     marked = stored(text.join(marks.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "marks"))
-    share = min(1.0, SAMPLED / max(1, marked.count()))
+    share, ranges = min(1.0, SAMPLED / max(1, marked.count())), 4 * buckets
 
     def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, marks = ([t.encode() for t in batch.column(0).to_pylist()], batch.column(1).to_pylist())
-            found = [text[a : a + ANCHOR] for text, at in zip(texts, marks, strict=True) for a in at[::8]]
+            # Another eighth of the anchors in each text, so that none is always passed over.
+            found = [text[a : a + ANCHOR] for text, at in zip(texts, marks, strict=True) for a in sorted(at)[zlib.crc32(text) % 8 :: 8]]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["start"])
 
-    sample = sorted(bytes(r[0]) for r in marked.select("text", "marks").sample(share, seed=3).mapInArrow(starts, "start binary").collect())
-    ranges = 4 * buckets
-    splitters = sorted({sample[len(sample) * i // ranges] for i in range(1, ranges)}) if sample else []
-    suffixes = marked.mapInArrow(_suffixes(splitters), "range int, right binary, left binary, most long, least long, doc_id long, at long")
+    sample = [bytes(r[0]) for r in marked.select("text", "marks").sample(share, seed=3).mapInArrow(starts, "start binary").collect()]
+    suffixes = marked.mapInArrow(_suffixes(*splits(sample, buckets, ranges), ranges), "range int, right binary, left binary, most long, least long, doc_id long, at long")
     spans = suffixes.repartition(buckets, "range").sortWithinPartitions("range").mapInArrow(_compare, "doc_id long, first long, end long")
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
     cut = marked.select("doc_id", "text").join(spans, "doc_id")

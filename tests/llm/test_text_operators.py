@@ -22,7 +22,7 @@ from buyoutcf.llm.near_dedup import near_duplicates
 from buyoutcf.llm.packing import best_fit, place_pieces
 from buyoutcf.llm.quality_classifier import score_quality
 from buyoutcf.llm.source_mixing import mix_sources
-from buyoutcf.llm.suffix_dedup import repeated_passages
+from buyoutcf.llm.suffix_dedup import repeated_passages, splits
 from buyoutcf.llm.token_files import encode_documents, read_lengths
 from buyoutcf.llm.token_ids import vocabulary_path, word_ids
 from buyoutcf.llm.tool_calls import link_tool_calls
@@ -90,7 +90,8 @@ def test_full_buckets_split():
     assert split_buckets({0: 9, 1: 1, 3: 2}, 2, most=4) == [(0, 2), (1, 2), (2, 1)]
 
 
-def test_near_copies(docs, rows, empty):
+@pytest.mark.parametrize("block_shingles", [2_000_000, 150])
+def test_near_copies(docs, rows, empty, block_shingles):
     lower, sets, group = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123))), {}, {}
     for row in rows:
         words = (row[1] or "").encode().translate(lower).split()
@@ -101,12 +102,13 @@ def test_near_copies(docs, rows, empty):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = {k: new if v == old else v for k, v in group.items()}
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in near_duplicates(docs).collect()}
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in near_duplicates(docs, block_shingles).collect()}
     assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
     assert near_duplicates(empty).count() == 0
 
 
-def test_repeated_passages(docs, rows, empty):
+def _without_repeats(rows) -> dict[int, tuple[int, bytes]]:
+    """Bytes removed from each text that loses any, and what is left, window by window."""
     seen, want = set(), {}
     for i, text, *_ in rows:
         data = (text or "").encode()
@@ -117,10 +119,30 @@ def test_repeated_passages(docs, rows, empty):
             seen.add(data[at : at + 100])
         if any(gone):
             want[i] = (sum(gone), bytes(c for c, g in zip(data, gone, strict=True) if not g))
-    assert {r["doc_id"]: (r["n_removed"], bytes(r["kept"])) for r in repeated_passages(docs).collect()} == want
+    return want
+
+
+def test_repeated_passages(docs, rows, empty):
+    assert {r["doc_id"]: (r["n_removed"], bytes(r["kept"])) for r in repeated_passages(docs).collect()} == _without_repeats(rows)
     assert repeated_passages(empty).count() == 0
 
 
+def test_passages_around_a_line_that_most_texts_share(spark):
+    pick = random.Random(8)
+    line = "".join(pick.choices("abcdefgh ", k=90))
+    around = ["".join(pick.choices("ijklmnop ", k=30)) for _ in range(12)]
+    rows = [(i, f"{i} {pick.choice(around)}{line}{pick.choice(around)} {i * 7}") for i in range(600)]
+    got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()
+    assert {r["doc_id"]: (r["n_removed"], bytes(r["kept"])) for r in got} == _without_repeats(rows)
+
+
+def test_common_beginnings_leave_the_ranges():
+    sample = [b"line"] * 50 + [b"%03d" % i for i in range(100)]
+    splitters, common = splits(sample, 8, 32)
+    assert common == {b"line"} and b"line" not in splitters and len(splitters) == 31
+    assert splits([], 8, 32) == ([], frozenset())
+
+
 def _ids(text: str | None, end: int) -> np.ndarray:
     tokenizer = Tokenizer.from_file(vocabulary_path())
     return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, end], "<u4")
