@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyoutcf.llm.common import read_documents, stored
@@ -24,7 +24,7 @@ from buyoutcf.llm.shingles import Shingler, mix
 KEYS, HASHES = 20, 4
 #: Documents are linked from this percentage of shared shingles.
 PERCENT = 75
-#: Shingles that one task compares at a time; larger clusters are compared block by block.
+#: Shingles of a block. A task compares one or two blocks; larger clusters have more.
 BLOCK_SHINGLES = 2_000_000
 
 _RANDOM = np.random.default_rng(11).integers(0, 2**32, (2, 2 * KEYS * HASHES, 1), dtype=np.uint32)
@@ -145,7 +145,53 @@ def _candidates(signed: DataFrame) -> DataFrame:
     return tables.join(heads, "table").select("a", F.col("doc_id").alias("b")).where("a != b")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def _links(text: DataFrame, members: DataFrame, block_shingles: int) -> DataFrame:
+    """Links (a, b) of every document marked as hub with all others of its cluster.
+
+    members: component, doc_id, n_shingles, hub. Hubs and the others are cut into
+    blocks apart; each block of hubs meets every other block once. Documents that
+    meet the same block are compared with each other, too.
+    """
+    def blocks(rows: Column) -> Column:
+        return F.ceil(F.coalesce(F.sum(F.when(rows, F.col("n_shingles"))), F.lit(0)) / block_shingles)
+
+    def block(n: str) -> Column:
+        return F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.greatest(F.col(n), F.lit(1)))
+
+    sizes = members.groupBy("component").agg(blocks(F.col("hub")).alias("hubs"), blocks(~F.col("hub")).alias("others"))
+    members = members.join(sizes, "component").withColumn("x", F.when(F.col("hub"), block("hubs")).otherwise(F.col("hubs") + block("others")))
+    every = F.sequence(F.lit(0).cast("long"), F.col("hubs") + F.col("others") - 1)
+    partners = F.filter(every, lambda y: ((y != F.col("x")) & (F.col("hub") | (y < F.col("hubs")))) | (F.size(every) == 1))
+    members = members.select("doc_id", "component", "x", F.explode(partners).alias("y"))
+    members = members.select("doc_id", "component", F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
+    group = ["component", "x", "y"]
+    compared = text.join(members.hint("shuffle_hash"), "doc_id").select(*group, "doc_id", "text")
+    return compared.repartition(*group).sortWithinPartitions(*group).mapInArrow(_compare, "a long, b long")
+
+
+def _confirmed(text: DataFrame, members: DataFrame, block_shingles: int) -> DataFrame:
+    """node, component of documents linked on their full sets. members: component, doc_id, n_shingles.
+
+    Small clusters are compared at once. In a large one, a block of documents first
+    meets all the rest, which joins most copies of a text. Two documents joined
+    already need no comparison, so then only those outside the largest group meet
+    the others: the work does not grow with the square of the copies.
+    """
+    blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"))
+    members = stored(members.join(blocks, "component"))
+    linked = connected_components(_links(text, members.withColumn("hub", F.pmod(F.xxhash64("doc_id"), "blocks") == 0), block_shingles))
+    large = members.where("blocks > 1")
+    if large.isEmpty():
+        return linked
+    large = large.join(linked.select(F.col("node").alias("doc_id"), F.col("component").alias("group")), "doc_id", "left")
+    large = large.withColumn("group", F.coalesce("group", "doc_id"))
+    groups = large.groupBy("component", "group").agg(F.sum("n_shingles").alias("size"))
+    groups = groups.groupBy("component").agg(F.max(F.struct("size", "group"))["group"].alias("largest"))
+    rest = large.join(groups, "component").withColumn("hub", F.col("group") != F.col("largest"))
+    return connected_components(_links(text, rest, block_shingles).unionAll(linked.select("component", "node")))
+
+
+def near_duplicates(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """Groups of documents whose word shingles agree to three quarters.
 
     docs: doc_id, text; other columns are ignored. A document's set holds its
@@ -154,7 +200,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     row: doc_id, n_shingles, component_id (the smallest doc_id it is linked with,
     directly or through others), kept (it is that document). Repeated rows get the
     same result; rows without doc_id are not compared and get no component unless
-    another row has the same set.
+    another row has the same set. ``block_shingles`` bounds what a task compares and
+    has no effect on the result.
     """
     text = docs.select("doc_id", "text")
     signed = stored(text.mapInArrow(_sign, "doc_id long, n_shingles long, set_sum long, set_xor long, left array<bigint>, right array<bigint>"))
@@ -164,16 +211,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     distinct = stored(distinct.select(*same, "d.*"))
     clusters = connected_components(_candidates(distinct))
     members = clusters.select(F.col("node").alias("doc_id"), "component").join(distinct.select("doc_id", "n_shingles"), "doc_id")
-    blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
-    members = members.join(blocks, "component").withColumn("x", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-    # Each pair of blocks meets once; a cluster of one block is compared at once.
-    pairs = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda y: (y != F.col("x")) | (F.col("blocks") == 1))
-    members = members.select("doc_id", "component", "x", F.explode(pairs).alias("y"))
-    members = members.select("doc_id", "component", F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
-    group = ["component", "x", "y"]
-    compared = text.join(members.hint("shuffle_hash"), "doc_id").select(*group, "doc_id", "text")
-    compared = compared.repartition(*group).sortWithinPartitions(*group)
-    linked = connected_components(compared.mapInArrow(_compare, "a long, b long"))
+    linked = _confirmed(text, members, block_shingles)
     first = distinct.select(*same, F.col("doc_id").alias("node")).join(linked, "node", "left")
     first = first.select(*same, F.coalesce("component", "node").alias("component_id"))
     found = signed.select("doc_id", *same).join(first, same, "left")
