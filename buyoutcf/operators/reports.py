@@ -11,22 +11,23 @@ from pyspark.sql import functions as F
 
 from buyoutcf.functions.parsing import yyyymm
 from buyoutcf.operators.panel import is_redelivered
+from buyoutcf.operators.trades import states_from_parts, trade_parts
 
 TRADE = "PrimeKey_pbo"
 
 
-def outcome_counts_by_investor(panel: DataFrame, states: DataFrame) -> DataFrame:
+def outcome_counts_by_investor(joined: DataFrame) -> DataFrame:
     """Trades and their original balance per investor and final path.
 
-    A trade's investor is the smallest investor code among its rows, its
-    balance the largest original sale balance.
+    joined: the panel with its redelivery records. A trade's investor is the
+    smallest investor code among its rows, its balance the largest original sale
+    balance; both come from the pass that finds its final path.
     """
-    per_trade = panel.groupBy(TRADE).agg(
-        F.min("Investor_pbosale").alias("Investor_pbosale"),
-        F.max("PBOSale_SaleUPB_Orig").alias("_balance"),
+    parts = trade_parts(
+        joined, F.min("Investor_pbosale").alias("Investor_pbosale"), F.max("PBOSale_SaleUPB_Orig").alias("_balance")
     )
     return (
-        per_trade.join(states.select(TRADE, "path_final"), TRADE)
+        states_from_parts(parts, "Investor_pbosale", "_balance")
         .groupBy("Investor_pbosale", "path_final")
         .agg(
             F.count(F.lit(1)).alias("n_trades"),
@@ -119,9 +120,20 @@ def servicer_pnl_by_sale_month(cash_flows: DataFrame, panel: DataFrame) -> DataF
 
 
 def investor_balance_by_month(panel: DataFrame) -> DataFrame:
-    """Outstanding balance and active trades per investor and month (exact repeats once)."""
+    """Outstanding balance and active trades per investor and month (exact repeats once).
+
+    Most trade months have one row, for which the four columns used here are
+    enough; whole rows are compared only where a trade month has several.
+    """
+    used = ["Investor_pbosale", "MEPeriod_pbo", TRADE, "CurrentPrincipalBalanceAmt"]
+    months = panel.groupBy(TRADE, "MEPeriod_pbo").agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.min(c).alias(c) for c in ("Investor_pbosale", "CurrentPrincipalBalanceAmt")]
+    )
+    repeated = months.filter("_rows > 1").select(F.col(TRADE).alias("_trade"), F.col("MEPeriod_pbo").alias("_month"))
+    same = [panel[TRADE].eqNullSafe(repeated["_trade"]), panel["MEPeriod_pbo"].eqNullSafe(repeated["_month"])]
+    versions = panel.join(repeated, same, "left_semi").dropDuplicates()
     return (
-        panel.dropDuplicates()
+        months.filter("_rows = 1").select(*used).unionAll(versions.select(*used))
         .groupBy("Investor_pbosale", "MEPeriod_pbo")
         .agg(
             F.count_distinct(TRADE).alias("n_trades"),

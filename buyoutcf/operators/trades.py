@@ -64,7 +64,7 @@ def kept_after_cut(period: Column, first: Column) -> Column:
     return ~F.coalesce(period > first, F.lit(False))
 
 
-def trade_parts(joined: DataFrame) -> DataFrame:
+def trade_parts(joined: DataFrame, *more: Column) -> DataFrame:
     """Per trade, min / max aggregates from which its whole state follows.
 
     The cut point (first redelivered period) depends on all of a trade's
@@ -74,6 +74,7 @@ def trade_parts(joined: DataFrame) -> DataFrame:
     kept). These aggregates are merged the same in any row order, so one
     aggregation per trade suffices: it combines map-side, shuffles about
     one row per trade and map task, and also runs as a streaming state.
+    ``more`` adds aggregates over all of a trade's rows to the same pass.
     """
     period = F.col(PERIOD)
     aggs = [first_redelivery(period, _row_flags()["m"]).alias("first_redelivery_period"),
@@ -81,10 +82,10 @@ def trade_parts(joined: DataFrame) -> DataFrame:
     for name, hit in _row_flags().items():
         aggs.append(F.min(F.when(hit, period)).alias(f"_p_{name}"))
         aggs.append(F.max(hit & period.isNull()).alias(f"_n_{name}"))
-    return joined.groupBy(TRADE).agg(*aggs)
+    return joined.groupBy(TRADE).agg(*aggs, *more)
 
 
-def states_from_parts(parts: DataFrame) -> DataFrame:
+def states_from_parts(parts: DataFrame, *keep: str) -> DataFrame:
     """One row per trade with its cut point and classification.
 
     Columns: ``first_redelivery_period`` (null when never redelivered),
@@ -96,7 +97,7 @@ def states_from_parts(parts: DataFrame) -> DataFrame:
     A fact holds in the retained months when it occurs without a period or
     at a period not after the cut. The largest retained period is the cut
     itself (its matched row is retained), or the largest period when the
-    trade was never redelivered.
+    trade was never redelivered. ``keep`` names further columns of ``parts``.
     """
     first = F.col("first_redelivery_period")
 
@@ -122,6 +123,7 @@ def states_from_parts(parts: DataFrame) -> DataFrame:
         path.alias("path_final"),
         F.coalesce(first, F.col("_max_period")).alias("terminal_period"),
         retained_min("elig").alias("pending_eligible_period"),
+        *keep,
     )
 
 

@@ -22,8 +22,7 @@ def _joined(spark, folder):
 
 def outcome_counts_by_investor(spark: SparkSession, folder: str) -> DataFrame:
     """Number and original balance of trades per investor and final path."""
-    states = trades.trade_states(_joined(spark, folder))
-    return reports.outcome_counts_by_investor(_panel(spark, folder), states)
+    return reports.outcome_counts_by_investor(_joined(spark, folder))
 
 
 OUTCOME_COUNTS_BY_INVESTOR_SQL = f"""
