@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -65,10 +65,15 @@ def features(text: str, lexicon: dict[str, float]) -> list[float]:
     ]
 
 
+def _beginning(letters: int) -> Callable[[Column], Column]:
+    """Cuts a word to its first letters. With a second parameter, Spark would pass the word's position as well."""
+    return lambda word: F.substring(word, 1, letters)
+
+
 def learn_lexicon(texts: DataFrame) -> dict[str, float]:
     """Word beginnings by how much likelier they are in toxic texts (log odds). texts: text, label."""
     words = F.array_distinct(F.split(F.lower("text"), r"\s+"))
-    starts = F.array_distinct(F.flatten(F.array(*[F.transform(words, lambda w, k=k: F.substring(w, 1, k)) for k in BEGINNINGS])))
+    starts = F.array_distinct(F.flatten(F.array(*[F.transform(words, _beginning(k)) for k in BEGINNINGS])))
     sizes = texts.agg(F.sum("label"), F.count("*")).first()
     toxic, clean = sizes[0] or 0, sizes[1] - (sizes[0] or 0)
     counts = texts.select("label", F.explode(starts).alias("start")).groupBy("start").agg(F.sum("label").alias("t"), F.count("*").alias("n"))

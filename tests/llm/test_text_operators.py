@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from buyoutcf.llm import range_coder
@@ -26,7 +27,7 @@ from buyoutcf.llm.suffix_dedup import repeated_passages, splits
 from buyoutcf.llm.token_files import encode_documents, read_lengths
 from buyoutcf.llm.token_ids import vocabulary_path, word_ids
 from buyoutcf.llm.tool_calls import link_tool_calls
-from buyoutcf.llm.toxicity import score_toxicity
+from buyoutcf.llm.toxicity import learn_lexicon, score_toxicity
 
 SCHEMA = "doc_id long, text string, source string, lang string, n_chars long, kept string, size string"
 ODD = ["", " \n\t", "One", "it's THE x\tIt'LL a1b22²", "ΑΣ ΟΔΟΣ. İstanbul ́x", "<|endoftext|>x", "日本語 текст 🙂\x85", "x" * 5000, None]
@@ -222,6 +223,22 @@ def test_classifiers_learn_and_take_odd_rows(spark, docs, empty):
         assert score(empty, labels).count() == 0
 
 
+def test_insults_outside_the_list_are_learned(spark):
+    pick = random.Random(4)
+    insults = ["dummkopfig", "schwachmat", "trottelhaft", "hohlbirne"]  # made up for the test
+    plain = [pick.choices(["das", "haus", "steht", "unten", "ruhigem", "wasser", "gruenen"], k=40) for _ in range(600)]
+    bad = [i % 3 == 0 for i in range(600)]
+    for words, b in zip(plain, bad, strict=True):
+        if b:
+            words.insert(pick.randrange(40), pick.choice(insults))
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(plain)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(b)) for i, b in enumerate(bad)], "doc_id long, toxic int")
+    lexicon = learn_lexicon(docs.join(labels, "doc_id").select("text", F.col("toxic").alias("label")))
+    assert lexicon.keys() == {word[:k] for word in insults for k in (5, 7)}
+    scores = score_toxicity(docs, labels).where("held_out").collect()
+    assert sum(r["predicted"] == bad[r["doc_id"]] for r in scores) > 0.95 * len(scores)
+
+
 def test_trees_and_isotonic():
     x = np.random.default_rng(2).normal(size=(2000, 3))
     y = ((x[:, 0] > 0) ^ (x[:, 1] > 0)).astype(float)
