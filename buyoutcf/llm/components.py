@@ -8,18 +8,30 @@ from pyspark.sql import functions as F
 from buyoutcf.llm.common import stored
 
 
+def _to_the_end(step: DataFrame) -> DataFrame:
+    """Replacements (node, to) followed until they end; each pass doubles the distance."""
+    while True:
+        moves = step.where("node != to")
+        further = moves.select(F.col("node").alias("to"), F.col("to").alias("further"))
+        if further.join(moves.select("to"), "to", "left_semi").isEmpty():
+            return step
+        step = stored(step.join(further, "to", "left").select("node", F.coalesce("further", "to").alias("to")))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """node, component (its smallest node) for every node of the links (a, b).
 
-    In each round every node is replaced by its smallest neighbour. Links whose
-    ends meet go, so the graph shrinks to nothing within a few rounds; the
-    replacements, followed in order, lead from a node to its component.
+    In each round every node is replaced by its smallest neighbour, that one by
+    its own, and so on to a node without smaller neighbours. At most half of the
+    nodes are left after two rounds, however long the chains of links are, and
+    links whose ends meet go. The replacements, followed in order, lead from a
+    node to its component.
     """
     links = stored(links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     steps = []
     while not links.isEmpty():
         both = links.select("a", "b").unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        step = stored(both.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("to")))
+        step = _to_the_end(stored(both.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("to"))))
         steps.append(step)
         moved = links.join(step.select(F.col("node").alias("a"), F.col("to").alias("x")), "a")
         moved = moved.join(step.select(F.col("node").alias("b"), F.col("to").alias("y")), "b").where("x != y")

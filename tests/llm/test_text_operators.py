@@ -15,8 +15,9 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from buyoutcf.llm import range_coder
+from buyoutcf.llm import components, range_coder
 from buyoutcf.llm.boosting import Trees, isotonic
+from buyoutcf.llm.common import stored
 from buyoutcf.llm.exact_dedup import exact_duplicates, split_buckets
 from buyoutcf.llm.fingerprints import fingerprint, likeness, phrases
 from buyoutcf.llm.near_dedup import near_duplicates
@@ -108,6 +109,27 @@ def test_near_copies(docs, rows, empty, block_shingles):
     assert near_duplicates(empty).count() == 0
 
 
+def test_long_chains_join_in_few_steps(spark, monkeypatch):
+    written = []
+
+    def count(df):
+        written.append(df)
+        assert len(written) < 30
+        return stored(df)
+
+    monkeypatch.setattr(components, "stored", count)
+    links = [(i, i + 1) for i in range(400)] + [(1000 + i, 1000 + (i * 7 + 7) % 101) for i in range(0, 101)] + [(5000, 4000 + i) for i in range(50)]
+    group = {n: n for link in links for n in link}
+    for _ in group:
+        before = dict(group)
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+        if group == before:
+            break
+    got = components.connected_components(spark.createDataFrame(links, "a long, b long"))
+    assert {r["node"]: r["component"] for r in got.collect()} == {n: g for n, g in group.items() if any(n in link and link[0] != link[1] for link in links)}
+
+
 def _without_repeats(rows) -> dict[int, tuple[int, bytes]]:
     """Bytes removed from each text that loses any, and what is left, window by window."""
     seen, want = set(), {}
