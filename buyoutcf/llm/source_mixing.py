@@ -20,6 +20,11 @@ from buyoutcf.llm.common import WORD, read_documents, stored
 SLICE_ROWS = 5_000
 
 
+def word_count(text: str) -> Column:
+    """Words of a column of texts; null has none."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: int) -> DataFrame:
     """Words to take from each source: its share of the total by weight, at most
     ``max_repeats`` times its size; what a source cannot give is shared again
@@ -81,8 +86,7 @@ def mix_sources(
     agree. Null and blank texts have size 0 and are never taken; repeated rows
     count each; an empty table gives an empty result.
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = docs.select("doc_id", "source", size.alias("size"))
+    sized = docs.select("doc_id", "source", word_count("text").alias("size"))
     sized = stored(sized.withColumn("shuffle", F.xxhash64(F.lit(seed), "doc_id", "size")))
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_rows"))
     targets = source_targets(totals, weights, max_repeats)

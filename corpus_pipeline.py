@@ -14,7 +14,7 @@ from buyoutcf.llm.exact_dedup import exact_duplicates
 from buyoutcf.llm.near_dedup import near_duplicates
 from buyoutcf.llm.packing import place_pieces
 from buyoutcf.llm.quality_classifier import score_quality
-from buyoutcf.llm.source_mixing import mix_sources
+from buyoutcf.llm.source_mixing import mix_sources, word_count
 
 
 def _without(docs: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -45,9 +45,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take documents of all sources by weight; some come more than once, some not at all."""
-    copies = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("__copies"))
-    taken = docs.join(copies, "doc_id")
+    """Take documents of all sources by weight; some come more than once, some not at all.
+
+    Documents without doc_id are told apart by source and number of words; those
+    alike in both are taken equally often.
+    """
+    nameless = F.col("doc_id").isNull()
+    keys = {"__doc_id": F.col("doc_id"), "__source": F.when(nameless, F.col("source"))}
+    mixed = mix_sources(docs).where("copies > 0").withColumns(keys | {"__size": F.when(nameless, F.col("size"))})
+    copies = mixed.groupBy("__doc_id", "__source", "__size").agg(F.max("copies").alias("__copies"))
+    taken = docs.withColumns({"__from": keys["__source"], "__words": F.when(nameless, word_count("text"))})
+    same = [F.col(a).eqNullSafe(F.col(b)) for a, b in (("doc_id", "__doc_id"), ("__from", "__source"), ("__words", "__size"))]
+    taken = taken.join(copies, same)
     return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(docs.columns)
 
 

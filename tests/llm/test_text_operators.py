@@ -29,6 +29,7 @@ from buyoutcf.llm.token_files import encode_documents, read_lengths
 from buyoutcf.llm.token_ids import vocabulary_path, word_ids
 from buyoutcf.llm.tool_calls import link_tool_calls
 from buyoutcf.llm.toxicity import learn_lexicon, score_toxicity
+from corpus_pipeline import mix
 
 SCHEMA = "doc_id long, text string, source string, lang string, n_chars long, kept string, size string"
 ODD = ["", " \n\t", "One", "it's THE x\tIt'LL a1b22²", "ΑΣ ΟΔΟΣ. İstanbul ́x", "<|endoftext|>x", "日本語 текст 🙂\x85", "x" * 5000, None]
@@ -77,6 +78,14 @@ def test_mix_takes_what_sources_are_due(docs, empty):
     assert mix_sources(empty).count() == 0
 
 
+def test_mixed_corpus_has_documents_without_id(spark):
+    rows = [(i if i % 2 else None, "word " * (i + 1), f"s{i % 3}") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    want = {r["size"]: r["copies"] for r in mix_sources(docs).collect() if r["copies"]}
+    assert any(size % 2 for size in want)
+    assert Counter(len(r["text"].split()) for r in mix(spark, docs, "").collect()) == want
+
+
 def test_exact_copies(docs, rows, empty):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     groups = defaultdict(list)
