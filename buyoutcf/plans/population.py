@@ -11,6 +11,7 @@ from buyoutcf.operators import panel as panel_ops
 from buyoutcf.sinks.exports import counterparty_rows, export_base, export_counts, export_dated
 from buyoutcf.sources import load_table
 from buyoutcf.sources.population import sale_population, tracker_population
+from buyoutcf.sources.sql_text import run_sql_file
 
 
 def loan_population(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,6 +22,11 @@ def loan_population(spark: SparkSession, folder: str) -> DataFrame:
 LOAN_POPULATION_SQL = "SELECT DISTINCT LoanID AS LoanId FROM pbo_sale WHERE LoanID IS NOT NULL"
 
 
+def loan_population_from_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct loans of the sale table, found by the packaged SQL file."""
+    return run_sql_file(spark, folder, "loan_population")
+
+
 def loan_population_from_tracker(spark: SparkSession, folder: str, run_date: dt.date | str | None = None) -> DataFrame:
     """Distinct integer loan numbers of the hand-kept watch list.
 
