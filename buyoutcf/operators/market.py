@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyoutcf.functions.parsing import yyyymm_text
@@ -53,6 +53,22 @@ def one_quote_per_month(month_end: DataFrame) -> DataFrame:
     return best.select(*[F.col("_quote")[c].alias(c) for c in quotes], "meperiod_qrm_market")
 
 
+def prices_by_coupon(month_end: DataFrame) -> DataFrame:
+    """One row per month (``month``, yyyymm) and coupon (percent) with its price.
+
+    A date quoted twice gives the mean of its prices.
+    """
+    prices = F.explode(F.array(*[F.struct(F.lit(c / 10).alias("coupon"), F.col(f"qrm_GN30_{c}_px_eom").alias("price")) for c in COUPONS]))
+    quotes = month_end.select(F.col("meperiod_qrm_market").cast("bigint").alias("month"), prices.alias("_q"))
+    return quotes.groupBy("month", "_q.coupon").agg(F.avg("_q.price").alias("market_price"))
+
+
+def coupon_of_rate(rate: Column) -> Column:
+    """The highest quoted coupon (percent) not above a pass-through rate (a fraction), null below the lowest."""
+    percent = F.round(rate * 100, 3)
+    return F.array_max(F.filter(F.array(*[F.lit(c / 10) for c in COUPONS]), lambda coupon: coupon <= percent))
+
+
 def market_gaps(panel: DataFrame, hist_market: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Panel months without a month-end quote, with their panel row counts."""
     quoted = (

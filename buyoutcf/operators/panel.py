@@ -27,19 +27,25 @@ def join_redelivery(panel: DataFrame, records: DataFrame) -> DataFrame:
 
     ``records`` is the output of ``redelivery_pl(..., keep_keys=True)``. A
     month with two records appears twice; a month without any appears once
-    with null record columns. The record side is much smaller than the panel:
-    it is broadcast after a row count (``RECORD_BROADCAST_ROWS``), so the
-    panel is not shuffled for this join and its one wide shuffle is the one
-    on the trade key. A larger record side is joined by shuffling both sides
-    on (loan, month), adaptive execution splitting skewed keys.
+    with null record columns.
     """
+    return join_record_side(panel, record_side(records))
+
+
+def record_side(records: DataFrame) -> DataFrame:
+    """Redelivery records ready to be joined to panel rows, any number of times.
+
+    They are much fewer than panel rows: up to ``RECORD_BROADCAST_ROWS`` (counted
+    here, once) they are broadcast. More are joined by shuffling both sides on
+    loan and month, adaptive execution splitting skewed keys.
+    """
+    return bounded_broadcast(records.withColumnRenamed("EBO_Investor", RECORD_INVESTOR), RECORD_BROADCAST_ROWS)
+
+
+def join_record_side(panel: DataFrame, side: DataFrame) -> DataFrame:
+    """``join_redelivery`` with the outcome of ``record_side``."""
     left = panel.withColumnRenamed("EBO_Investor", PANEL_INVESTOR)
-    right = bounded_broadcast(records.withColumnRenamed("EBO_Investor", RECORD_INVESTOR), RECORD_BROADCAST_ROWS)
-    joined = left.join(
-        right,
-        (left["LoanId"] == right[LOAN_KEY]) & (left["MEPeriod_pbo"] == right[MONTH_KEY]),
-        "left",
-    )
+    joined = left.join(side, (left["LoanId"] == side[LOAN_KEY]) & (left["MEPeriod_pbo"] == side[MONTH_KEY]), "left")
     return joined.drop(LOAN_KEY, MONTH_KEY)
 
 

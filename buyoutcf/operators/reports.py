@@ -6,12 +6,12 @@ All of them aggregate with map-side partial aggregation, so a hot group
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyoutcf.functions.parsing import yyyymm
 from buyoutcf.operators.panel import is_redelivered
-from buyoutcf.operators.trades import states_from_parts, trade_parts
+from buyoutcf.operators.trades import PENDING, SETTLED_PATHS, states_from_parts, trade_parts
 
 TRADE = "PrimeKey_pbo"
 
@@ -52,6 +52,39 @@ def redelivery_rate_by_cohort(joined: DataFrame) -> DataFrame:
     )
 
 
+def cohort_outcome_curve(joined: DataFrame) -> DataFrame:
+    """Share of each sale month's trades that have ended in each outcome, by months since sale.
+
+    joined: the panel with its redelivery records. Every cohort has every outcome at
+    every age up to the panel's last month. The pass that classifies trades also
+    counts them per cohort, outcome and last month; all that follows works on that
+    small table.
+    """
+    def months(yyyymm_: Column) -> Column:
+        return F.floor(yyyymm_ / 100) * 12 + yyyymm_ % 100
+
+    parts = trade_parts(joined, yyyymm(F.min("PBOSale_SaleDate")).alias("sale_month"), F.max("MEPeriod_pbo").alias("_last"))
+    ended = F.when(F.col("path_final") != PENDING, F.greatest("terminal_period", F.lit(0)))
+    counts = states_from_parts(parts, "sale_month", "_last").groupBy(
+        "sale_month", "path_final", F.when(F.col("terminal_period").isNotNull(), ended).alias("months_since_sale")
+    ).agg(F.count(F.lit(1)).alias("_ended"), F.max("_last").alias("_last"))
+    cohorts = counts.groupBy("sale_month").agg(F.sum("_ended").alias("n_trades"), F.max("_last").alias("_last"))
+    age = months(F.max("_last").over(Window.partitionBy())) - months(F.col("sale_month"))
+    grid = (
+        cohorts.select("sale_month", "n_trades", age.alias("_age")).filter("_age >= 0")
+        .select("sale_month", "n_trades", F.explode(F.sequence(F.lit(0).cast("bigint"), "_age")).alias("months_since_sale"))
+        .withColumn("path_final", F.explode(F.array(*map(F.lit, SETTLED_PATHS))))
+    )
+    cell = ["sale_month", "months_since_sale", "path_final"]
+    by_then = Window.partitionBy("sale_month", "path_final").orderBy("months_since_sale")
+    n_ended = F.coalesce(F.sum("_ended").over(by_then), F.lit(0))
+    return (
+        grid.join(counts.drop("_last"), cell, "left")
+        .select(*cell, "n_trades", n_ended.alias("n_ended"))
+        .withColumn("share_ended", F.col("n_ended") / F.col("n_trades"))
+    )
+
+
 def time_to_redelivery(first_periods: DataFrame) -> DataFrame:
     """Distribution of months from sale to first redelivery.
 
@@ -104,16 +137,20 @@ SERVICER_PNL_TERMS = (
 )
 
 
-def servicer_pnl_by_sale_month(cash_flows: DataFrame, panel: DataFrame) -> DataFrame:
-    """What the servicer earns per sale month and final path.
+def servicer_cash() -> Column:
+    """What the servicer earns in a month.
 
     Settlement interest and the repurchase at price are received and paid on, so
     they are left out.
     """
+    return sum((F.col(term) for term in SERVICER_PNL_TERMS), -F.col("repurchase_interest"))
+
+
+def servicer_pnl_by_sale_month(cash_flows: DataFrame, panel: DataFrame) -> DataFrame:
+    """What the servicer earns per sale month and final path."""
     first = F.min("PBOSale_SaleDate")
     sales = panel.groupBy(TRADE).agg((F.year(first) * 100 + F.month(first)).cast("bigint").alias("sale_month"))
-    cash = sum((F.col(term) for term in SERVICER_PNL_TERMS), -F.col("repurchase_interest"))
-    flows = cash_flows.select(TRADE, "path_final", cash.alias("_cash")).join(sales, TRADE)
+    flows = cash_flows.select(TRADE, "path_final", servicer_cash().alias("_cash")).join(sales, TRADE)
     return flows.groupBy("sale_month", "path_final").agg(
         F.count_distinct(TRADE).alias("n_trades"), F.sum("_cash").alias("servicer_cash"),
     )

@@ -7,9 +7,9 @@ aggregation per trade whose partial aggregates combine map-side, so even
 a trade holding a large share of all rows shrinks to one row per map
 task before the shuffle (see ``trade_parts``).
 
-The resulting state table is joined back to the wide rows once. No group
-of wide rows is ever collected into one task: the join is shuffled (or
-broadcast when small) and adaptive execution splits skewed partitions.
+The states reach the wide rows through the distinct months of each trade
+(see ``pipeline.panel_with_states``), so the rows of a trade are spread
+over many tasks and never gathered in one.
 """
 
 from __future__ import annotations
@@ -133,7 +133,7 @@ def trade_states(joined: DataFrame) -> DataFrame:
 
 
 def with_trade_states(joined: DataFrame, states: DataFrame) -> DataFrame:
-    """Attach the per-trade state columns to every joined row."""
+    """Attach the per-trade state columns to every joined row. Pass narrow rows: a trade's rows meet in one task."""
     return joined.join(states, TRADE, "inner")
 
 
@@ -173,11 +173,6 @@ def add_path_flags(trimmed: DataFrame) -> DataFrame:
     )
 
 
-def trimmed_panel(joined: DataFrame) -> DataFrame:
-    """Joined panel cut at the first redelivery, with path and flag columns."""
-    return add_path_flags(trim(with_trade_states(joined, trade_states(joined))))
-
-
 def first_redelivery_periods(joined: DataFrame) -> DataFrame:
     """First redelivery period and month of each redelivered trade."""
     matched = joined.filter(is_redelivered() & F.col(PERIOD).isNotNull())

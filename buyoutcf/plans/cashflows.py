@@ -13,7 +13,7 @@ from buyoutcf.operators import cashflows as cf
 from buyoutcf.operators.dedup import drop_exact_duplicates
 from buyoutcf.operators.market import DEFAULT_CUTOFF
 from buyoutcf.operators.panel import PANEL_INVESTOR
-from buyoutcf.operators.pipeline import cash_flow_panel, flagged_panel, joined_panel
+from buyoutcf.operators.pipeline import ROW_KEYS, cash_flow_panel, flagged_panel, joined_panel
 from buyoutcf.plans.sql_common import (
     JOINED_CTE,
     REPURCHASE_DAYS_SQL,
@@ -387,7 +387,7 @@ def fill_and_dedup(spark: SparkSession, folder: str, run_date: dt.date | str | N
     rows before, after and removed to ``trimmed_panel_counts``.
     """
     trimmed = _flagged(spark, folder).withColumnRenamed(PANEL_INVESTOR, "EBO_Investor").select(*PANEL_COLUMNS)
-    deduped, counts = drop_exact_duplicates(cf.fill_numeric(trimmed, non_null=("PrimeKey_pbo",)))
+    deduped, counts = drop_exact_duplicates(cf.fill_numeric(trimmed, non_null=tuple(ROW_KEYS)))
     path = export_dated(deduped, export_base(spark), "trimmed_panel", run_date)
     export_counts(spark, counts.get(), "trimmed_panel_counts", run_date)
     return spark.read.schema(deduped.schema).parquet(path)

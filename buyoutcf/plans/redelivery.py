@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from buyoutcf.operators import redelivery
 from buyoutcf.plans.sql_common import RECORDS_CTE
 from buyoutcf.sources import load_table
+from buyoutcf.sources.sql_text import run_sql_file, run_sql_path
 
 
 def redelivery_pl(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,3 +59,19 @@ SELECT EBO_Investor, YearMonth, count(*) AS n_records,
        sum(servicer_redelivery_premium_dlr) AS servicer_premium_dlr
 FROM records GROUP BY EBO_Investor, YearMonth
 """
+
+
+def sql_file_report(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Result of the SELECT statement in the text file at ``path``, over the tables of ``folder``.
+
+    Without a path it is the packaged ``redelivery_book``: records, loans and face
+    amount by desk and status.
+    """
+    return run_sql_file(spark, folder, "redelivery_book") if path is None else run_sql_path(spark, folder, path)
+
+
+REDELIVERY_BOOK_SQL = """
+SELECT Management, Pool_Status, Type_Dimension, count(*) AS n_records, count(DISTINCT trim(Loan_Number, E' \\t\\n\\r')) AS n_loans,
+       sum(Face_Amount * 1000) AS face_dlr
+FROM pipe_set GROUP BY ALL
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyoutcf.operators import trades
-from buyoutcf.operators.pipeline import flagged_panel, joined_panel
+from buyoutcf.operators.pipeline import flagged_panel, joined_panel, panel_with_states
 from buyoutcf.plans.sql_common import JOINED_CTE, TRIMMED_CTE
 from buyoutcf.sinks.exports import export_base, export_dated
 from buyoutcf.sources import load_table
@@ -50,8 +50,7 @@ SELECT PrimeKey_pbo, trade_period, MEPeriod_pbo, Management FROM trimmed
 
 def trim_flag(spark: SparkSession, folder: str) -> DataFrame:
     """All joined months, flagging those after the trade's first redelivery."""
-    joined = _joined(spark, folder)
-    with_state = trades.with_trade_states(joined, trades.trade_states(joined))
+    with_state = panel_with_states(load_table(spark, folder, "trade_panel"), load_table(spark, folder, "pipe_set"))
     return with_state.select(
         "PrimeKey_pbo", "trade_period", "MEPeriod_pbo",
         trades.trim_flag().alias("trade_period_to_filter_out"),

@@ -58,15 +58,21 @@ PBO_SALE_DDL = "LoanID BIGINT, SaleDate DATE, Investor STRING, SaleUPB DOUBLE, S
 
 TRACKER_LOANS_DDL = "LoanId STRING, AddedOn STRING, TrackerStatus STRING, Comment STRING"
 
+# Monthly deliveries that follow the panel: the day of delivery, then a panel row.
+PANEL_DELIVERIES_DDL = "DeliveredOn DATE, " + TRADE_PANEL_DDL
+
 _DDL = {
     "trade_panel": TRADE_PANEL_DDL,
     "pipe_set": PIPE_SET_DDL,
     "hist_market": HIST_MARKET_DDL,
     "pbo_sale": PBO_SALE_DDL,
     "tracker_loans": TRACKER_LOANS_DDL,
+    "panel_deliveries": PANEL_DELIVERIES_DDL,
 }
 
-TABLE_NAMES = tuple(_DDL)
+ALL_TABLES = tuple(_DDL)
+# The tables that every folder of inputs holds.
+TABLE_NAMES = ("trade_panel", "pipe_set", "hist_market", "pbo_sale", "tracker_loans")
 
 
 _TYPES: dict[str, DataType] = {

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from buyoutcf.operators import trades
-from buyoutcf.operators.pipeline import cash_flow_panel, joined_panel
+from buyoutcf.operators.pipeline import cash_flow_panel, flagged_panel, joined_panel
 from buyoutcf.sources import load_table
 from tests.builders import month_row, panel_rows, pipe_rows
 
@@ -40,9 +40,8 @@ def _cases(spark):
 
 def test_cut_and_classify(spark):
     panel, pipe = _cases(spark)
-    joined = joined_panel(panel, pipe)
-    assert joined.count() == 10  # 9 panel rows, one month doubled
-    flagged = trades.trimmed_panel(joined)
+    assert joined_panel(panel, pipe).count() == 10  # 9 panel rows, one month doubled
+    flagged = flagged_panel(panel, pipe)
     got = sorted(
         (r.PrimeKey_pbo, r.trade_period if r.trade_period is not None else -1, r.path_final, r.terminal_path_flag)
         for r in flagged.collect()
@@ -61,7 +60,7 @@ def test_cut_and_classify(spark):
 
 def test_null_period_never_matches_nor_terminates(spark):
     panel, pipe = _cases(spark)
-    flagged = trades.trimmed_panel(joined_panel(panel, pipe))
+    flagged = flagged_panel(panel, pipe)
     nulls = flagged.filter(F.col("trade_period").isNull()).collect()
     assert len(nulls) == 1 and nulls[0].terminal_path_flag == 0
 
@@ -116,8 +115,6 @@ def test_flag_zero_rows_are_the_trimmed_panel(spark, sf001):
 
 
 def test_terminal_and_path_laws(spark, sf001):
-    from buyoutcf.operators.pipeline import flagged_panel
-
     flagged = flagged_panel(load_table(spark, sf001, "trade_panel"), load_table(spark, sf001, "pipe_set"))
     per_trade = flagged.groupBy("PrimeKey_pbo").agg(
         F.max("terminal_path_flag").alias("t"),
