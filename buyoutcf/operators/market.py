@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,19 +21,22 @@ MONTH_END_COLUMNS = (
 )
 
 
+def quotes_after(hist_market: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Quotes of months that end after ``cutoff``, by a comparison of dates that reaches the scan."""
+    first = (dt.date.fromisoformat(cutoff) + dt.timedelta(days=1)).replace(day=1)
+    return hist_market.filter(F.col("Date") >= F.lit(first))
+
+
 def month_end_prices(hist_market: DataFrame, cutoff: str = DEFAULT_CUTOFF, sort: bool = True) -> DataFrame:
     """Quotes of the last business day of each calendar month.
 
     The last business day is the latest quoted date of the month; a date
     quoted twice yields two rows. Only months ending strictly after
-    ``cutoff`` are kept. The filter is on the month end, so it is applied
-    before the per-month window and prunes whole months early. Each window
+    ``cutoff`` are kept; others are not read. Each window
     partition is one calendar month, bounded by the days in a month.
     """
-    month_end = F.last_day("Date")
-    quotes = hist_market.filter(month_end > F.lit(cutoff).cast("date"))
-    by_month = Window.partitionBy(month_end)
-    last_quotes = quotes.withColumn("_last_day", F.max("Date").over(by_month)).filter(
+    by_month = Window.partitionBy(F.last_day("Date"))
+    last_quotes = quotes_after(hist_market, cutoff).withColumn("_last_day", F.max("Date").over(by_month)).filter(
         F.col("Date") == F.col("_last_day")
     )
     out = last_quotes.select(
@@ -72,7 +77,7 @@ def coupon_of_rate(rate: Column) -> Column:
 def market_gaps(panel: DataFrame, hist_market: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Panel months without a month-end quote, with their panel row counts."""
     quoted = (
-        hist_market.filter(F.last_day("Date") > F.lit(cutoff).cast("date"))
+        quotes_after(hist_market, cutoff)
         .select((F.year("Date") * 100 + F.month("Date")).cast("bigint").alias("MEPeriod_pbo"))
         .distinct()
     )

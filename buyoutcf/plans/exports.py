@@ -20,6 +20,7 @@ from buyoutcf.sinks.exports import (
     export_dated,
     folder_row_counts,
     reload_results,
+    stored_once,
 )
 from buyoutcf.sources import load_table
 
@@ -55,6 +56,6 @@ def partitioned_export(spark: SparkSession, folder: str, run_date: dt.date | str
     Returns one row per folder written with its row count, counted from
     the files on disk; the counts add up to the trimmed panel's rows.
     """
-    trimmed = flagged_panel(load_table(spark, folder, "trade_panel"), load_table(spark, folder, "pipe_set"))
+    trimmed = stored_once(flagged_panel(load_table(spark, folder, "trade_panel"), load_table(spark, folder, "pipe_set")))
     path = export_dated(trimmed, export_base(spark), "trimmed_panel_by_path", run_date, partition_by=SPLIT_COLUMNS)
     return folder_row_counts(spark, path, SPLIT_COLUMNS)

@@ -88,6 +88,13 @@ def export_counts(spark: SparkSession, counts: dict[str, int], name: str, run_da
     return export_dated(row.coalesce(1), export_base(spark), name, run_date)
 
 
+def stored_once(df: DataFrame) -> DataFrame:
+    """Rows written to the shared work folder and read back, for results that are read more than once."""
+    path = f"{work_dir(df.sparkSession)}/rows-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _switch(spark: SparkSession, new: str, path: str, aside: str) -> None:
     """Move ``new`` to ``path``, and what is there to ``aside``."""
     new, path, aside = map(spark.sparkContext._jvm.org.apache.hadoop.fs.Path, (new, path, aside))
@@ -105,7 +112,8 @@ def spread_for_folders(df: DataFrame, partition_by: tuple[str, ...], rows_per_fi
     file at any number of partitions and a folder with a third of all rows is
     written by many tasks. The salt is a hash of the whole row: a recomputed task
     sends every row where it went before. Rows are counted by the folder columns
-    alone; the counts are joined to the rows, broadcast when few.
+    alone; the counts are joined to the rows, broadcast when few. ``df`` is read
+    twice, so pass rows that are stored rather than a long computation.
     """
     keys = {c: f"_folder_{i}" for i, c in enumerate(partition_by)}
     sizes = df.groupBy(*[F.col(c).alias(k) for c, k in keys.items()]).agg(

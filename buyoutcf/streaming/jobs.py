@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, StringType, StructField, StructType
 
-from buyoutcf.operators.market import COUPONS, DEFAULT_CUTOFF, MONTH_END_COLUMNS
+from buyoutcf.operators.market import COUPONS, DEFAULT_CUTOFF, MONTH_END_COLUMNS, quotes_after
 from buyoutcf.operators.panel import join_redelivery
 from buyoutcf.operators.redelivery import REDELIVERY_PL_COLUMNS, redelivery_pl
 from buyoutcf.operators.trades import TRADE, states_from_parts, trade_parts
@@ -114,7 +114,7 @@ MONTH_END_SCHEMA = StructType(
 def quote_rows(hist_market: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Daily quotes in month-end column form, months ending after ``cutoff``."""
     month_end = F.last_day("Date")
-    return hist_market.filter(month_end > F.lit(cutoff).cast("date")).select(
+    return quotes_after(hist_market, cutoff).select(
         month_end.alias("qrm_month_end"),
         F.col("Date").alias("qrm_last_business_day"),
         F.col("Prev_Date").alias("qrm_prev_date"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -154,3 +155,17 @@ def test_rows_of_a_long_trade_are_spread(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sum(sizes) == 200 and max(sizes) < 60
+
+
+def test_wide_rows_are_shuffled_once(spark, monkeypatch, capsys):
+    """Also where neither redelivery records nor states are few enough to be broadcast."""
+    panel, records = _cases(spark)
+    monkeypatch.setattr("buyoutcf.operators.panel.RECORD_BROADCAST_ROWS", 0)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        cash_flow_panel(panel, records, None)[0].explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    shuffled = re.findall(r"\) Exchange\nInput \[(\d+)\]", capsys.readouterr().out)
+    assert len(shuffled) > 3 and sum(int(columns) > 30 for columns in shuffled) == 1

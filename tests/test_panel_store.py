@@ -7,6 +7,7 @@ import os
 import pytest
 
 from buyoutcf.sinks.panel_store import read_stored, store_panel, upsert_months
+from buyoutcf.sinks import versions
 from buyoutcf.sinks.versions import replaced_folders
 
 SCHEMA = "PrimeKey_pbo bigint, trade_period bigint, MEPeriod_pbo bigint, bal double"
@@ -45,9 +46,8 @@ def test_merge_cut_off_before_its_end_changes_nothing(spark, scratch):
     before = _rows(spark, path)
     delivered = spark.createDataFrame([(9, 4, 202105, 1.5)], SCHEMA)
     upsert_months(spark, path, delivered)
-    # as if the writer had stopped after its files and before the marker that ends a write
-    marker = os.path.join(path, "_version=2", "_SUCCESS")
-    os.rename(marker, os.path.join(scratch, "marker"))
+    # as if the writer had stopped after its files and before the list that ends a write
+    os.rename(os.path.join(path, "_version=2", versions.CURRENT), os.path.join(scratch, "list"))
     assert _rows(spark, path) == before
     upsert_months(spark, path, delivered)
     assert _rows(spark, path) == [(9, 3, 202104, 1.0), (9, 4, 202105, 1.5)]
@@ -58,3 +58,15 @@ def test_second_panel_at_one_place_is_refused(spark, scratch):
     store_panel(panel, os.path.join(scratch, "panel"))
     with pytest.raises(FileExistsError):
         store_panel(panel, os.path.join(scratch, "panel"))
+
+
+def test_reading_takes_one_list_however_many_versions(spark, scratch, monkeypatch):
+    path = os.path.join(scratch, "panel")
+    store_panel(spark.createDataFrame([(9, 3, 202104, 1.0), (9, 4, 202105, 2.0)], SCHEMA), path)
+    for i in range(12):
+        upsert_months(spark, path, spark.createDataFrame([(9, 4, 202105, float(i))], SCHEMA))
+    listed, children = [], versions._children
+    monkeypatch.setattr(versions, "_children", lambda spark, at: listed.append(at) or children(spark, at))
+    assert _rows(spark, path) == [(9, 3, 202104, 1.0), (9, 4, 202105, 11.0)]
+    assert listed == [path]
+    assert len(replaced_folders(spark, path)) == 12
