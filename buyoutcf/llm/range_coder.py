@@ -1,15 +1,18 @@
-"""Adaptive range coder for token ids.
-
-Ids are cut into blocks that start from a fresh model, so each can be decoded on
-its own. Within a block three orders predict the next id: order 2 and order 1
-each remember the id that last followed the same two or one ids, and how often
-that held; their confidences pick the counts by which the coder prices "as order
-2 says", "as order 1 says" or "neither". In the last case order 0 codes the id
-by how often ids of its range occurred so far. All blocks of a call advance in
-step, one array operation for all of them.
-
-Block layout, little-endian: number of ids, their CRC-32 as 32-bit integers,
-number of 16-bit words (3 x uint32), then the words.
+"""Adaptive context-mixing range coder for token ids.
+
+A block codes its ids on many lanes side by side, each lane a stretch of the block
+with a range coder of its own; one array operation advances all of them. They share a
+model that starts afresh with every block, so each block can be read on its own.
+
+Three orders predict an id. Order 2 and order 1 each name the id that they expect
+after the last two or the last one; order 0 knows how often every id occurred. They
+are mixed by how often each was right where both were about as reliable as now, so an
+id costs one step of the coder. The model learns from all lanes after 1, 2, 4, 8, ...
+steps, which the reader can follow.
+
+A block is a head (ids, CRC-32 of the ids as 32-bit integers, 16-bit words), the
+number of words of each lane as 16-bit integers, and the words lane by lane; all
+little-endian.
 """
 
 from __future__ import annotations
@@ -19,195 +22,201 @@ import zlib
 
 import numpy as np
 
-#: Ids per block.
-BLOCK = 2048
+#: Ids of a block at most, and of a lane at least and at most.
+BLOCK, SHORT, LONG = 1 << 21, 64, 256
 _HEAD = struct.Struct("<3I")
-_SLOTS2, _SLOTS1 = 2048, 1024
-#: The coder emits a word once its top 16 bits are settled and keeps a range of 32 bits at least.
-_SETTLED, _LEAST = np.uint64(1 << 48), np.uint64(1 << 32)
-_WORD, _TOP = np.uint64(16), np.uint64(48)
-#: Steps after which order 0 takes its new counts into account.
-_REFRESH = 32
+_IDS = 1 << 16
+#: Bits of the shares of the orders, and of the shares of ids within order 0.
+_MIX, _ZERO = np.uint64(12), np.uint64(20)
+#: The range is cut into 2**32 shares; it never stays below 2**48, and the coder emits its settled top 16 bits.
+_SHARES, _WORD, _SETTLED = np.uint64(32), np.uint64(16), np.uint64(48)
+_LEAST = np.uint64(1 << 48)
+_LEVELS = 4
+_PAIRS = 1 << 18
 
 
 class _Model:
-    """Predictions and counts of all blocks."""
-
-    def __init__(self, blocks: int):
-        # A cell holds four times the id plus the confidence, 0 to 3.
-        self.order2, self.order1 = np.zeros(blocks * _SLOTS2, np.int32), np.zeros(blocks * _SLOTS1, np.int32)
-        # For each pair of confidences: order 2 right, order 1 right, neither.
-        self.right = [np.full(blocks * 16, n, np.uint64) for n in (1, 1, 2)]
-        self.seen = np.ones((blocks, 256), np.uint32)
-        self.upto = np.tile(np.arange(257, dtype=np.uint32), (blocks, 1))
-        self.before, self.last = np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)
-        self.rows = np.arange(blocks)
-
-    def predict(self, n: int) -> None:
-        rows, last = self.rows[:n], self.last[:n]
-        self.at2 = rows * _SLOTS2 + ((self.before[:n] * 40503 + last * 30011) >> 5) % _SLOTS2
-        self.at1 = rows * _SLOTS1 + last % _SLOTS1
-        cell2, cell1 = self.order2[self.at2], self.order1[self.at1]
-        self.id2, self.id1, self.conf2, self.conf1 = cell2 >> 2, cell1 >> 2, cell2 & 3, cell1 & 3
-        self.pair = rows * 16 + (self.conf2 * 4 + self.conf1)
-        self.share = [right[self.pair] for right in self.right]
-        self.first2 = self.share[0] + self.share[1]
-        self.total = self.first2 + self.share[2]
-
-    def span(self, how: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Counts before and of the way that each block takes."""
-        first = np.where(how == 0, np.uint64(0), np.where(how == 1, self.share[0], self.first2))
-        return first, np.where(how == 0, self.share[0], np.where(how == 1, self.share[1], self.share[2]))
-
-    def learn(self, step: int, ids: np.ndarray, how: np.ndarray, other: np.ndarray) -> None:
-        n = len(ids)
-        for way, right in enumerate(self.right):
-            right[self.pair] = self.share[way] + (how == way) * np.uint64(16)
-        for cells, at, was, conf in ((self.order2, self.at2, self.id2, self.conf2), (self.order1, self.at1, self.id1, self.conf1)):
-            kept = was * 4 + np.where(was == ids, np.minimum(conf + 1, 3), conf - 1)
-            cells[at] = np.where(conf > 0, kept, ids * 4 + 1)
-        self.seen[other, ids[other] >> 8] += 24
-        if step % _REFRESH == _REFRESH - 1:
-            np.cumsum(self.seen, axis=1, out=self.upto[:, 1:])
-        self.before[:n], self.last[:n] = self.last[:n], ids
-
-
-def _turns(ids: int) -> tuple[int, int]:
-    """Number of blocks, and ids in the last one."""
-    blocks = -(-ids // BLOCK)
-    return blocks, ids - (blocks - 1) * BLOCK
+    """What the ids of a block so far say about the next ones."""
+
+    def __init__(self) -> None:
+        # By context: the id expected, with its reliability from bit 16 on; how often one was expected, and rightly.
+        self.expected = [np.zeros(size, np.uint32) for size in (_PAIRS, _IDS)]
+        self.tried, self.right = ([np.zeros(size, np.uint32) for size in (_PAIRS, _IDS)] for _ in range(2))
+        self.ways, self.seen = np.ones((_LEVELS**2, 3)), np.zeros(_IDS, np.int64)
+        self._share()
+
+    def _share(self) -> None:
+        """Cut the range by the counts so far; everything possible keeps a share."""
+        room = (1 << int(_MIX)) - 3
+        widths = 1 + np.floor(self.ways / self.ways.sum(axis=1, keepdims=True) * room).astype(np.uint64)
+        widths[:, 2] += np.uint64(1 << int(_MIX)) - widths.sum(axis=1)
+        self.width, self.edge = widths.ravel(), (np.cumsum(widths, axis=1) - widths).ravel()
+        room = (1 << int(_ZERO)) - _IDS
+        often = 1 + self.seen * room // max(1, int(self.seen.sum()))
+        often[often.argmax()] += (1 << int(_ZERO)) - often.sum()
+        self.often, self.below = often.astype(np.uint64), (np.cumsum(often) - often).astype(np.uint64)
+        self.id_at = np.repeat(np.arange(_IDS, dtype=np.uint16), often)
+
+    @staticmethod
+    def _contexts(before: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return (before * np.uint32(0x9E3779B1) + last * np.uint32(0x85EBCA6B)) >> np.uint32(14), last
+
+    def predict(self, before: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids that order 2 and order 1 expect, and the place of their shares."""
+        two, one = (cells.take(at) for cells, at in zip(self.expected, self._contexts(before, last), strict=True))
+        place = (two >> np.uint32(16)) * np.uint32(3 * _LEVELS) + (one >> np.uint32(16)) * np.uint32(3)
+        return two & np.uint32(0xFFFF), one & np.uint32(0xFFFF), place
+
+    def span(self, place: np.ndarray, way: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the share of an id begins, and its size, if it is coded the given way."""
+        at, by_count = place + way, way == 2
+        width = self.width.take(at)
+        first = (self.edge.take(at) << _ZERO) + width * (self.below.take(ids) * by_count)
+        return first, width * np.where(by_count, self.often.take(ids), np.uint64(1 << int(_ZERO)))
+
+    @staticmethod
+    def way(two: np.ndarray, one: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """0 if order 2 expected the id, 1 if only order 1 did, else 2."""
+        return (two != ids) * (np.uint32(1) + (one != ids))
+
+    def learn(self, before: np.ndarray, last: np.ndarray, ids: np.ndarray) -> None:
+        two, one, place = self.predict(before, last)
+        self.ways += np.bincount(place + self.way(two, one, ids), minlength=self.ways.size).reshape(self.ways.shape)
+        for order, (at, expected) in enumerate(zip(self._contexts(before, last), (two, one), strict=True)):
+            tried, right = self.tried[order], self.right[order]
+            tried += np.bincount(at, minlength=len(tried)).astype(np.uint32)
+            right += np.bincount(at[expected == ids], minlength=len(tried)).astype(np.uint32)
+            latest = self.expected[order] & np.uint32(0xFFFF)
+            kept = 2 * right > tried
+            follows = latest.copy()
+            follows[at] = ids  # of several, the last
+            level = (tried > 0) * np.uint32(1) + (4 * right > tried) + (4 * right > 3 * tried)
+            self.expected[order] = np.where(kept, latest, follows) | (level.astype(np.uint32) << np.uint32(16))
+        self.seen += np.bincount(ids, minlength=_IDS)
+        self._share()
+
+
+class _Lanes:
+    """The range coders of all lanes of a block."""
+
+    def __init__(self, lanes: int) -> None:
+        self.low, self.wide = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
+        self.used = np.zeros(lanes, np.int64)
+
+    def narrow(self, first: np.ndarray, share: np.ndarray, move) -> None:
+        """Go on with a share of each range; ``move(lanes)`` writes or reads one word for each lane given."""
+        part = self.wide >> _SHARES
+        self.low += part * first
+        self.wide = part * share
+        who = np.arange(len(part))
+        low, wide = self.low, self.wide
+        while True:
+            settled = ((low ^ (low + wide)) >> _SETTLED) == 0
+            go = np.flatnonzero(settled | (wide < _LEAST))
+            if not len(go):
+                return
+            low, wide, settled, who = low[go], wide[go], settled[go], who[go]
+            # a thin range across a change of the top bits is cut off there
+            wide = np.where(settled, wide, (~low + np.uint64(1)) & (_LEAST - np.uint64(1)))
+            move(who)
+            low, wide = low << _WORD, wide << _WORD
+            self.low[who], self.wide[who] = low, wide
+            self.used[who] += 1
+
+
+def _shape(ids: int) -> tuple[int, int]:
+    """Steps and lanes of a block."""
+    steps = min(max(SHORT, -(-ids // (BLOCK // LONG))), ids)
+    return steps, -(-ids // steps)
+
+
+def _learning_steps(steps: int) -> list[tuple[int, int]]:
+    """Runs of steps after which the model learns."""
+    ends = [0] + [1 << i for i in range(steps.bit_length()) if 1 << i < steps] + [steps]
+    return list(zip(ends, ends[1:]))
+
+
+def _encode_block(ids: np.ndarray) -> bytes:
+    steps, lanes = _shape(len(ids))
+    # two rows of zeros in front stand for the ids before the first
+    table = np.zeros((lanes, steps + 2), np.uint32)
+    padded = np.zeros(lanes * steps, np.uint32)
+    padded[: len(ids)] = ids
+    table[:, 2:] = padded.reshape(lanes, steps)
+    table = np.ascontiguousarray(table.T)
+    model, coder, words = _Model(), _Lanes(lanes), np.zeros((3 * steps + 1, lanes), np.uint16)
+
+    def write(who: np.ndarray) -> None:
+        words[coder.used[who], who] = coder.low[who] >> _SETTLED
+
+    for start, end in _learning_steps(steps):
+        for step in range(start, end):
+            before, last, now = table[step], table[step + 1], table[step + 2]
+            two, one, place = model.predict(before, last)
+            coder.narrow(*model.span(place, model.way(two, one, now), now), write)
+        if end < steps:
+            model.learn(table[start:end].ravel(), table[start + 1 : end + 1].ravel(), table[start + 2 : end + 2].ravel())
+    # one more word names a number within the last range
+    words[coder.used, np.arange(lanes)] = (coder.low + (_LEAST - np.uint64(1))) >> _SETTLED
+    used = coder.used + 1
+    written = words.T[np.arange(len(words)) < used[:, None]]
+    return _HEAD.pack(len(ids), zlib.crc32(ids.astype("<u4")), len(written)) + used.astype("<u2").tobytes() + written.astype("<u2").tobytes()
 
 
 def encode(ids: np.ndarray) -> bytes:
     """Blocks of the given ids (below 65536), one behind the other."""
-    if not len(ids):
-        return b""
-    if ids.max() > 0xFFFF:
+    if len(ids) and ids.max() >= _IDS:
         raise ValueError("ids above 65535 can't be coded")
-    blocks, rest = _turns(len(ids))
-    table = np.zeros((blocks, BLOCK), np.uint16)
-    table.reshape(-1)[: len(ids)] = ids
-    table = np.ascontiguousarray(table.T)
-    model = _Model(blocks)
-    low, wide = np.zeros(blocks, np.uint64), np.full(blocks, 2**64 - 1, np.uint64)
-    out, used = np.zeros((3 * BLOCK + 8, blocks), np.uint16), np.zeros(blocks, np.int64)
-
-    def put(who: np.ndarray, first: np.ndarray, share: np.ndarray, total: np.ndarray) -> None:
-        part = wide[who] // total
-        lo, w = low[who] + part * first, part * share
-        while True:
-            settled = (lo ^ (lo + w)) < _SETTLED
-            thin = ~settled & (w < _LEAST)
-            if thin.any():
-                w[thin] = (~lo[thin] + np.uint64(1)) & (_LEAST - np.uint64(1))
-            go = np.flatnonzero(settled | thin)
-            if not len(go):
-                break
-            to = who[go]
-            out[used[to], to] = lo[go] >> _TOP
-            used[to] += 1
-            lo[go] <<= _WORD
-            w[go] <<= _WORD
-        low[who], wide[who] = lo, w
-
-    for step in range(BLOCK):
-        n = blocks if step < rest else blocks - 1
-        if not n:
-            break
-        now = table[step, :n].astype(np.int32)
-        model.predict(n)
-        how = np.where((model.id2 == now) & (model.conf2 > 0), 0, np.where((model.id1 == now) & (model.conf1 > 0), 1, 2))
-        first, share = model.span(how)
-        put(model.rows[:n], first, share, model.total)
-        other = np.flatnonzero(how == 2)
-        if len(other):
-            high = (now[other] >> 8).astype(np.int64)
-            first = model.upto[other, high].astype(np.uint64)
-            put(other, first, model.upto[other, high + 1] - first, model.upto[other, 256].astype(np.uint64))
-            put(other, (now[other] & 255).astype(np.uint64), np.uint64(1), np.uint64(256))
-        model.learn(step, now, how, other)
-    for _ in range(4):
-        out[used, model.rows] = low >> _TOP
-        used += 1
-        low <<= _WORD
-    parts = []
-    for i in range(blocks):
-        block = np.ascontiguousarray(ids[i * BLOCK : (i + 1) * BLOCK], dtype="<u4")
-        parts += [_HEAD.pack(len(block), zlib.crc32(block), used[i]), out[: used[i], i].astype("<u2").tobytes()]
-    return b"".join(parts)
+    return b"".join(_encode_block(ids[i : i + BLOCK]) for i in range(0, len(ids), BLOCK))
+
+
+def _decode_block(n: int, used: np.ndarray, written: np.ndarray) -> np.ndarray:
+    steps, lanes = _shape(n)
+    starts = np.cumsum(used) - used
+    written = np.concatenate([written, np.zeros(1, np.uint16)]).astype(np.uint64)
+    table = np.zeros((steps + 2, lanes), np.uint32)
+    model, coder, code = _Model(), _Lanes(lanes), np.zeros(lanes, np.uint64)
+
+    def word(who: np.ndarray, ahead: np.ndarray) -> np.ndarray:
+        """Words of the given lanes; zeros follow the last one."""
+        return written[np.where(ahead < used[who], starts[who] + ahead, len(written) - 1)]
+
+    def read(who: np.ndarray) -> None:
+        code[who] = (code[who] << _WORD) | word(who, coder.used[who] + 4)
+
+    for ahead in range(4):
+        code = (code << _WORD) | word(np.arange(lanes), np.full(lanes, ahead))
+    top = np.uint64((1 << int(_SHARES)) - 1)
+    for start, end in _learning_steps(steps):
+        for step in range(start, end):
+            two, one, place = model.predict(table[step], table[step + 1])
+            value = np.minimum((code - coder.low) // (coder.wide >> _SHARES), top)
+            mix, edge = value >> _ZERO, model.edge.take(place + 2)
+            way = (mix >= model.edge.take(place + 1)) + (mix >= edge).astype(np.uint32)
+            by_count = (value - (edge << _ZERO)) // model.width.take(place + 2)
+            counted = model.id_at.take(by_count.astype(np.int64), mode="clip")
+            now = np.where(way == 2, counted, np.where(way == 1, one, two)).astype(np.uint32)
+            table[step + 2] = now
+            coder.narrow(*model.span(place, way, now), read)
+        if end < steps:
+            model.learn(table[start:end].ravel(), table[start + 1 : end + 1].ravel(), table[start + 2 : end + 2].ravel())
+    return table[2:].T.reshape(-1)[:n].astype("<u4")
 
 
 def decode(data: bytes) -> np.ndarray:
     """Ids of the given blocks; raises ValueError if a block is damaged."""
-    heads, words, at = [], [], 0
+    blocks, at = [np.zeros(0, "<u4")], 0
     while at < len(data):
-        heads.append(_HEAD.unpack_from(data, at))
+        n, crc, size = _HEAD.unpack_from(data, at)
         at += _HEAD.size
-        words.append(np.frombuffer(data, "<u2", heads[-1][2], at))
-        at += 2 * heads[-1][2]
-    if not heads:
-        return np.zeros(0, np.uint32)
-    blocks, rest = len(heads), heads[-1][0]
-    if any(h[0] != BLOCK for h in heads[:-1]) or not 0 < rest <= BLOCK:
-        raise ValueError("not a run of blocks as the encoder writes them")
-    source = np.zeros((max(map(len, words)) + 8, blocks), np.uint16)
-    for i, w in enumerate(words):
-        source[: len(w), i] = w
-    model = _Model(blocks)
-    low, wide = np.zeros(blocks, np.uint64), np.full(blocks, 2**64 - 1, np.uint64)
-    code, used = np.zeros(blocks, np.uint64), np.full(blocks, 4)
-    for k in range(4):
-        code = (code << _WORD) | source[k]
-    table = np.zeros((BLOCK, blocks), np.uint16)
-
-    def where(who: np.ndarray, total: np.ndarray) -> np.ndarray:
-        return np.minimum((code[who] - low[who]) // (wide[who] // total), total - np.uint64(1))
-
-    def take(who: np.ndarray, first: np.ndarray, share: np.ndarray, total: np.ndarray) -> None:
-        part = wide[who] // total
-        lo, w, c = low[who] + part * first, part * share, code[who]
-        while True:
-            settled = (lo ^ (lo + w)) < _SETTLED
-            thin = ~settled & (w < _LEAST)
-            if thin.any():
-                w[thin] = (~lo[thin] + np.uint64(1)) & (_LEAST - np.uint64(1))
-            go = np.flatnonzero(settled | thin)
-            if not len(go):
-                break
-            to = who[go]
-            c[go] = (c[go] << _WORD) | source[np.minimum(used[to], len(source) - 1), to]
-            used[to] += 1
-            lo[go] <<= _WORD
-            w[go] <<= _WORD
-        low[who], wide[who], code[who] = lo, w, c
-
-    for step in range(BLOCK):
-        n = blocks if step < rest else blocks - 1
-        if not n:
-            break
-        model.predict(n)
-        rows = model.rows[:n]
-        value = where(rows, model.total)
-        how = (value >= model.share[0]).astype(np.int64) + (value >= model.first2)
-        first, share = model.span(how)
-        take(rows, first, share, model.total)
-        now = np.where(how == 0, model.id2, model.id1)
-        other = np.flatnonzero(how == 2)
-        if len(other):
-            total = model.upto[other, 256].astype(np.uint64)
-            value = where(other, total).astype(np.uint32)
-            high = np.zeros(len(other), np.int64)
-            for half in (128, 64, 32, 16, 8, 4, 2, 1):
-                high += half * (model.upto[other, high + half] <= value)
-            first = model.upto[other, high].astype(np.uint64)
-            take(other, first, model.upto[other, high + 1] - first, total)
-            small = where(other, np.uint64(256))
-            take(other, small, np.uint64(1), np.uint64(256))
-            now[other] = (high << 8) | small.astype(np.int64)
-        table[step, :n] = now
-        model.learn(step, now, how, other)
-    ids = table.T.reshape(-1)[: (blocks - 1) * BLOCK + rest].astype("<u4")
-    for i, (_, crc, _) in enumerate(heads):
-        if zlib.crc32(ids[i * BLOCK : (i + 1) * BLOCK]) != crc:
-            raise ValueError(f"block {i} is damaged")
-    return ids
+        if not 0 < n <= BLOCK or len(data) < at + 2 * (_shape(n)[1] + size):
+            raise ValueError(f"block {len(blocks) - 1} is damaged")
+        used = np.frombuffer(data, "<u2", _shape(n)[1], at).astype(np.int64)
+        at += 2 * len(used)
+        if used.sum() != size:
+            raise ValueError(f"block {len(blocks) - 1} is damaged")
+        blocks.append(_decode_block(n, used, np.frombuffer(data, "<u2", size, at)))
+        at += 2 * size
+        if zlib.crc32(blocks[-1]) != crc:
+            raise ValueError(f"block {len(blocks) - 2} is damaged")
+    return np.concatenate(blocks)
