@@ -7,7 +7,7 @@ model that starts afresh with every block, so each block can be read on its own.
 Three orders predict an id. Order 2 and order 1 each name the id that they expect
 after the last two or the last one; order 0 knows how often every id occurred. They
 are mixed by how often each was right where both were about as reliable as now, so an
-id costs one step of the coder. The model learns from all lanes after 1, 2, 4, 8, ...
+id costs one step of the coder. The model learns from all lanes after 1, 4, 16, 64, ...
 steps, which the reader can follow.
 
 A block is a head (ids, CRC-32 of the ids as 32-bit integers, 16-bit words), the
@@ -132,7 +132,7 @@ def _shape(ids: int) -> tuple[int, int]:
 
 def _learning_steps(steps: int) -> list[tuple[int, int]]:
     """Runs of steps after which the model learns."""
-    ends = [0] + [1 << i for i in range(steps.bit_length()) if 1 << i < steps] + [steps]
+    ends = [0] + [1 << i for i in range(0, steps.bit_length(), 2) if 1 << i < steps] + [steps]
     return list(zip(ends, ends[1:]))
 
 

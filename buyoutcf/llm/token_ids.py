@@ -8,14 +8,15 @@ words of a corpus repeat: each is encoded once and then looked up.
 from __future__ import annotations
 
 import os
+import string
+import struct
 from functools import lru_cache
 
-import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-#: Words kept per Python worker, about 200 bytes each.
-CACHED_WORDS = 700_000
+#: Words, and stems of words, kept per Python worker; about 200 bytes each.
+CACHED_WORDS = 600_000
 #: Words of these characters are their own normal form but for letter case.
 _PLAIN = regex.compile(r"[!-~¡-įĲ-˿]+")
 #: The vocabulary's own split of lower-cased words.
@@ -31,25 +32,47 @@ def _byte_characters() -> dict[int, str]:
 
 
 class WordIds(dict):
-    """Ids of words as little-endian unsigned 32-bit integers."""
+    """Ids of words as little-endian unsigned 32-bit integers.
+
+    Words that differ in letter case or in the marks behind them share a stem, whose
+    ids are kept apart: they outlast the words, of which there are more.
+    """
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.characters = {chr(b): c for b, c in _byte_characters().items()}
+        self.stems: dict[str, bytes] = {}
+
+    def _merged(self, parts: list[str]) -> bytes:
+        """Ids of lower-case parts, each merged on its own."""
+        ids = []
+        for part in parts:
+            if not part.isascii():
+                part = "".join(map(self.characters.__getitem__, part.encode().decode("latin-1")))
+            ids += [token.id for token in self.model.tokenize(part)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        if _PLAIN.fullmatch(word) and "<|" not in word:
-            parts = _PARTS.findall(word.lower())
-            if not word.isascii():
-                parts = ["".join(map(self.characters.__getitem__, p.encode().decode("latin-1"))) for p in parts]
-            ids = [token.id for part in parts for token in self.model.tokenize(part)]
+        stem = word.rstrip(string.punctuation)
+        if stem.isalpha() and (stem.isascii() or _PLAIN.fullmatch(stem)):
+            low = stem.lower()
+            found = self.stems.get(low)
+            if found is None:
+                if len(self.stems) >= CACHED_WORDS:
+                    self.stems.clear()
+                found = self.stems[low] = self._merged([low])
+            if len(stem) < len(word):
+                found += self[word[len(stem) :]]
+        elif _PLAIN.fullmatch(word) and "<|" not in word:
+            found = self._merged(_PARTS.findall(word.lower()))
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        found = self[word] = np.array(ids, dtype="<u4").tobytes()
+            found = struct.pack(f"<{len(ids)}I", *ids)
+        self[word] = found
         return found
 
     def text(self, text: str | None, end: int) -> bytes:
