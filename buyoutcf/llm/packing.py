@@ -1,10 +1,10 @@
 """Pack tokenised documents into training sequences by hierarchical best fit.
 
 Every task packs its own documents best-fit, longest first, and lets go of
-sequences that are nearly full. The others rise through a tree: tasks merge, and
-the sequences they could not fill are packed again as items, until one group is
-left. Only the emptiest sequences of a group rise, so no task ever holds more
-than a bounded number.
+sequences that are nearly full. The pieces of all others rise through a tree: the
+underfull sequences of neighbouring tasks are opened and packed again together,
+until one group is left. A group with more pieces than a task should hold is split by
+hash, so that each part has the same mixture of lengths; none is left behind.
 """
 
 from __future__ import annotations
@@ -12,10 +12,10 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyoutcf.llm.common import read_documents, stored
@@ -23,22 +23,22 @@ from buyoutcf.llm.token_ids import vocabulary_path, word_ids
 
 #: Tokens of a sequence.
 CAPACITY = 2048
-#: Free tokens from which a sequence is worth filling up further.
+#: Free tokens from which a sequence is worth packing again.
 LOOSE = 8
-#: Groups that merge into one, and sequences that rise from a group.
-FAN_IN, RISING = 8, 2_000
+#: Groups that merge into one.
+FAN_IN = 8
 #: Pieces that a task packs at a time.
 PACKED_TOGETHER = 200_000
 
-_PIECE = "struct<doc_id: bigint, piece: int, start: bigint, length: bigint, ids_crc32: bigint, offset: bigint>"
-_SEQUENCE = f"home int, free int, pieces array<{_PIECE}>"
-_ARROW = pa.schema({
-    "home": pa.int32(), "free": pa.int32(),
-    "pieces": pa.list_(pa.struct({
-        "doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(),
-        "length": pa.int64(), "ids_crc32": pa.int64(), "offset": pa.int64(),
-    })),
-})
+_PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+#: A piece with its place: the task or group that packed it, a sequence there, the offset in it and what that leaves free.
+_PLACED = f"{_PIECE}, home bigint, sequence bigint, offset bigint, free int"
+_ARROW = pa.schema([
+    ("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
+    ("home", pa.int64()), ("sequence", pa.int64()), ("offset", pa.int64()), ("free", pa.int32()),
+])
+#: Parts of a group, and sequences of a part, at most: powers of two for numbering them.
+_PARTS, _SEQUENCES = 1 << 18, 1 << 18
 
 
 def best_fit(lengths: list[int], capacity: int = CAPACITY) -> list[list[int]]:
@@ -64,89 +64,89 @@ def best_fit(lengths: list[int], capacity: int = CAPACITY) -> list[list[int]]:
     return bins
 
 
-def _join(groups: list[list[dict]]) -> list[dict]:
-    """Pieces of several sequences, one behind the other."""
-    out, at = [], 0
-    for pieces in groups:
-        out += [piece | {"offset": at + piece["offset"]} for piece in pieces]
-        at += sum(piece["length"] for piece in pieces)
-    return out
-
-
-def _pack(groups: list[list[dict]], home: int) -> list[dict]:
-    lengths = [sum(piece["length"] for piece in pieces) for pieces in groups]
-    return [
-        {"home": home, "free": CAPACITY - sum(lengths[i] for i in items), "pieces": _join([groups[i] for i in items])}
-        for items in best_fit(lengths)
-    ]
+def place(lengths: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of each item's sequence, its offset there, and the tokens that the sequence leaves free."""
+    sequence, offset, free = (np.zeros(len(lengths), np.int64) for _ in range(3))
+    for number, items in enumerate(best_fit(lengths)):
+        at = 0
+        for item in items:
+            sequence[item], offset[item] = number, at
+            at += lengths[item]
+        free[items] = CAPACITY - at
+    return sequence, offset, free
 
 
 def _pack_texts(path: str, end: int):
     """Arrow task that encodes texts, cuts long ones and packs the pieces."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, home, pieces = word_ids(path), TaskContext.get().partitionId(), []
+        ids, home, packed = word_ids(path), TaskContext.get().partitionId(), 0
+        pieces: list[tuple[int | None, int, int, int, int]] = []
+
+        def close() -> pa.RecordBatch:
+            columns = list(zip(*pieces, strict=True))
+            sequence, offset, free = place(columns[3])
+            return pa.RecordBatch.from_arrays([
+                pa.array(values, field.type) for values, field in
+                zip([*columns, np.full(len(pieces), home), sequence + packed * _SEQUENCES, offset, free], _ARROW, strict=True)
+            ], schema=_ARROW)
+
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 data = ids.text(text, end)
                 for piece, at in enumerate(range(0, len(data), 4 * CAPACITY)):
                     part = data[at : at + 4 * CAPACITY]
-                    pieces.append([{"doc_id": doc_id, "piece": piece, "start": at // 4, "length": len(part) // 4, "ids_crc32": zlib.crc32(part), "offset": 0}])
-            if len(pieces) >= PACKED_TOGETHER:
-                yield pa.RecordBatch.from_pylist(_pack(pieces, home), _ARROW)
-                pieces = []
-        yield pa.RecordBatch.from_pylist(_pack(pieces, home), _ARROW)
+                    pieces.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+                    if len(pieces) == PACKED_TOGETHER:
+                        yield close()
+                        pieces, packed = [], packed + 1
+        if pieces:
+            yield close()
 
     return run
 
 
-def _merge(rows: pd.DataFrame) -> pd.DataFrame:
-    """Pack the sequences of one group again, as items."""
-    groups = [[piece if isinstance(piece, dict) else piece.asDict() for piece in pieces] for pieces in rows["pieces"]]
-    return pd.DataFrame(_pack(groups, int(rows["home"].iloc[0]) // FAN_IN), columns=["home", "free", "pieces"])
+def _pack_again(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+    """Pack the pieces of one part of a group anew."""
+    # in an order of their own, so that a task that runs again packs alike
+    rows = rows.sort_by([(name, "ascending") for name in ("doc_id", "piece", "ids_crc32")])
+    home, part = (k.as_py() for k in key)
+    sequence, offset, free = place(rows["length"].to_pylist())
+    places = {"home": np.full(len(rows), home), "sequence": sequence + part * _SEQUENCES, "offset": offset, "free": free}
+    columns = [pa.array(places[f.name], f.type) if f.name in places else rows[f.name] for f in _ARROW]
+    return pa.Table.from_arrays(columns, schema=_ARROW)
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, end: int = 0) -> DataFrame:
-    """Sequences of at most CAPACITY tokens that hold all documents.
+def place_pieces(docs: DataFrame, vocabulary: str | None = None, end: int = 0) -> DataFrame:
+    """Every piece of every document with its place in sequences of at most CAPACITY tokens.
 
     docs: doc_id, text; other columns are ignored. A document is the ids of its
     whole text and the end id; null counts as empty. Documents longer than a
-    sequence are cut into full pieces and a rest, others stay whole. Returns one
-    row per sequence: free (unused tokens) and pieces (doc_id, piece, start,
-    length, ids_crc32, offset) in order. Repeated rows are packed each; an empty
-    table gives no sequence.
+    sequence are cut into full pieces and a rest, others stay whole. Returns doc_id,
+    piece (from 0), start, length, ids_crc32, sequence_id and offset. Repeated rows
+    are packed each; an empty table gives no sequence.
     """
-    packed = stored(docs.select("doc_id", "text").mapInArrow(_pack_texts(vocabulary, end), _SEQUENCE))
-    groups = (packed.agg(F.max("home")).first()[0] or 0) + 1
-    done = []
+    packed = stored(docs.select("doc_id", "text").mapInArrow(_pack_texts(vocabulary or vocabulary_path(), end), _PLACED))
+    groups, level, done = (packed.agg(F.max("home")).first()[0] or 0) + 1, 0, []
     while True:
-        loose = packed.where(F.col("free") >= LOOSE)
-        # The free space from which on a group's emptiest sequences rise.
-        sizes = loose.groupBy("home", "free").count()
-        ahead = F.sum("count").over(Window.partitionBy("home").orderBy(F.desc("free")))
-        rising = sizes.withColumn("ahead", ahead).where(F.col("ahead") <= RISING).groupBy("home").agg(F.min("free").alias("least"))
-        packed = packed.join(rising, "home", "left")
-        rises = F.coalesce(F.col("free") >= F.col("least"), F.lit(False))
-        done.append(packed.where(~rises).select("free", "pieces"))
+        number = ((F.lit(level) * F.lit(1 << 20) + F.col("home")) * _PARTS * _SEQUENCES + F.col("sequence")).alias("sequence_id")
+        columns = ["doc_id", "piece", "start", "length", "ids_crc32", number, "offset"]
         if groups == 1:
-            done.append(packed.where(rises).select("free", "pieces"))
+            done.append(packed.select(columns))
             break
-        merging = packed.where(rises).select("home", "free", "pieces")
-        packed = stored(merging.groupBy(F.floor(F.col("home") / FAN_IN)).applyInPandas(_merge, _SEQUENCE))
-        groups = -(-groups // FAN_IN)
+        done.append(packed.where(F.col("free") < LOOSE).select(columns))
+        loose = packed.where(F.col("free") >= LOOSE).withColumn("home", F.floor(F.col("home") / FAN_IN))
+        parts = loose.groupBy("home").agg(F.ceil(F.count("*") / PACKED_TOGETHER).alias("parts"))
+        part = F.pmod(F.xxhash64("sequence", "offset", "doc_id"), F.col("parts"))
+        again = loose.join(parts, "home").withColumn("part", part).drop("parts")
+        packed = stored(again.groupBy("home", "part").applyInArrow(_pack_again, _PLACED))
+        groups, level = -(-groups // FAN_IN), level + 1
     out = done[0]
     for more in done[1:]:
         out = out.unionAll(more)
     return out
 
 
-def place_pieces(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """One row per piece of a document with the sequence it lies in and its offset there."""
-    numbered = pack_documents(docs, vocabulary or vocabulary_path()).withColumn("sequence_id", F.monotonically_increasing_id())
-    placed = numbered.select("sequence_id", F.explode("pieces").alias("p"))
-    return placed.select("p.doc_id", "p.piece", "p.start", "p.length", "p.ids_crc32", "sequence_id", "p.offset")
-
-
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences."""
     return place_pieces(read_documents(spark, folder))

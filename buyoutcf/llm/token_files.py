@@ -23,6 +23,8 @@ from buyoutcf.llm.token_ids import vocabulary_path, word_ids
 
 #: Ids from which a segment is closed; a longer document still stays whole.
 SEGMENT_IDS = 3_000_000
+#: Words kept per Python worker, which holds little besides.
+CACHED_WORDS = 1_000_000
 
 _SEGMENT = "part int, segment int, n_ids long, doc_ids array<bigint>, lengths array<bigint>, blocks binary"
 _SEGMENT_ARROW = pa.schema({
@@ -34,7 +36,7 @@ _DOCUMENT = "part int, segment int, doc_id long, at long, n_tokens long, ids_crc
 
 def _write(path: str, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, part, segment = word_ids(path), TaskContext.get().partitionId(), 0
+        ids, part, segment = word_ids(path, CACHED_WORDS), TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
         texts: list[bytes] = []
         size = 0

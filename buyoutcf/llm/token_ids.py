@@ -16,7 +16,7 @@ import regex
 from tokenizers import Tokenizer
 
 #: Words, and stems of words, kept per Python worker; about 200 bytes each.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 350_000
 #: Words of these characters are their own normal form but for letter case.
 _PLAIN = regex.compile(r"[!-~¡-įĲ-˿]+")
 #: The vocabulary's own split of lower-cased words.
@@ -38,8 +38,9 @@ class WordIds(dict):
     ids are kept apart: they outlast the words, of which there are more.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cached: int = CACHED_WORDS):
         super().__init__()
+        self.cached = cached
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.characters = {chr(b): c for b, c in _byte_characters().items()}
@@ -55,14 +56,14 @@ class WordIds(dict):
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
+        if len(self) >= self.cached:
             self.clear()
         stem = word.rstrip(string.punctuation)
         if stem.isalpha() and (stem.isascii() or _PLAIN.fullmatch(stem)):
             low = stem.lower()
             found = self.stems.get(low)
             if found is None:
-                if len(self.stems) >= CACHED_WORDS:
+                if len(self.stems) >= self.cached:
                     self.stems.clear()
                 found = self.stems[low] = self._merged([low])
             if len(stem) < len(word):
@@ -82,9 +83,9 @@ class WordIds(dict):
 
 
 @lru_cache(maxsize=2)
-def word_ids(path: str) -> WordIds:
+def word_ids(path: str, cached: int = CACHED_WORDS) -> WordIds:
     """One cache per vocabulary file and Python worker."""
-    return WordIds(path)
+    return WordIds(path, cached)
 
 
 def vocabulary_path(folder: str | None = None) -> str:

@@ -227,6 +227,21 @@ def test_packing(docs, rows, empty):
     assert place_pieces(empty).count() == 0
 
 
+def test_underfull_sequences_of_all_tasks_fill_each_other(spark):
+    """Long documents in one task and short ones in another share sequences."""
+    long, short = (" ".join(["a"] * n) for n in (1199, 799))  # and an end id
+    docs = spark.range(12_000, numPartitions=2).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 6000, long).otherwise(short).alias("text"))
+    got = place_pieces(docs).groupBy("sequence_id").agg(F.count("*").alias("n"), F.sum("length").alias("tokens")).groupBy("n", "tokens").count()
+    assert got.collect() == [(2, 2000, 6000)]
+
+
+def test_packing_keeps_null_and_repeated_ids(spark):
+    rows = [(None, "one two"), (None, "one two"), (2**60 + 1, "one two"), (2**60 + 1, None)]
+    got = place_pieces(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert Counter(r["doc_id"] for r in got) == {None: 2, 2**60 + 1: 2} and len({r["sequence_id"] for r in got}) == 1
+    assert sorted(r["offset"] for r in got)[0] == 0 and len({r["offset"] for r in got}) == 4
+
+
 def test_best_fit_fills_gaps():
     assert sorted(map(sorted, best_fit([6, 5, 5, 4], 10))) == [[0, 3], [1, 2]]
 
