@@ -11,6 +11,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -18,7 +19,7 @@ from tokenizers import Tokenizer
 from buyoutcf.llm import components, range_coder
 from buyoutcf.llm.boosting import Trees, isotonic
 from buyoutcf.llm.common import stored
-from buyoutcf.llm.exact_dedup import exact_duplicates, split_buckets
+from buyoutcf.llm.exact_dedup import _chain, _own, exact_duplicates, split_buckets
 from buyoutcf.llm.fingerprints import fingerprint, likeness, phrases
 from buyoutcf.llm.near_dedup import near_duplicates
 from buyoutcf.llm.packing import best_fit, place_pieces
@@ -235,6 +236,20 @@ def test_underfull_sequences_of_all_tasks_fill_each_other(spark):
     assert got.collect() == [(2, 2000, 6000)]
 
 
+def test_texts_of_one_hash_are_told_apart_by_their_bytes():
+    chain = []
+    assert [_chain(chain, text, doc_id, n) for text, doc_id, n in ((b"a", None, 1), (b"b", 3, 2), (b"a", 7, 1), (b"a", 5, 4), (b"b", None, 1))] == [1, 1, 0, 0, 0]
+    assert chain == [[b"a", 7, 6], [b"b", 3, 3]]
+
+
+def test_owners_chain_texts_across_batches():
+    names = ["bucket", "hash", "text", "doc_id", "copies"]
+    rows = [[(0, 5, b"x", 1, 2), (0, 5, b"y", 2, 1)], [(0, 5, b"x", 9, 1), (1, 6, b"x", 4, 1)]]  # a made-up collision of hash 5
+    batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*part, strict=True)], names) for part in rows]
+    got = [tuple(r.values())[:5] for batch in _own(iter(batches)) for r in batch.to_pylist()]
+    assert got == [(0, 5, 0, 9, 3), (0, 5, 1, 2, 1), (1, 6, 0, 4, 1)]
+
+
 def test_packing_keeps_null_and_repeated_ids(spark):
     rows = [(None, "one two"), (None, "one two"), (2**60 + 1, "one two"), (2**60 + 1, None)]
     got = place_pieces(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
