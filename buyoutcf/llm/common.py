@@ -44,3 +44,13 @@ def stored(df: DataFrame) -> DataFrame:
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only; other letters stay as they are."""
     return F.translate(text, UPPER, UPPER.lower())
+
+
+def repeated_ids(docs: DataFrame) -> bool:
+    """Whether several rows share a doc_id, or one has none."""
+    return not docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty()
+
+
+def one_text_each(docs: DataFrame) -> DataFrame:
+    """doc_id and text, one row a doc_id: of several texts the greatest."""
+    return docs.groupBy("doc_id").agg(F.max("text").alias("text"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from buyoutcf.llm.common import read_documents, stored
+from buyoutcf.llm.common import one_text_each, read_documents, repeated_ids, stored
 
 #: Bins of a fingerprint; each is one byte, two hexadecimal digits.
 BINS = 128
@@ -114,12 +114,21 @@ def following(ids: DataFrame) -> DataFrame:
     return joined.withColumn("next_id", F.coalesce("next_id", "after")).drop("range", "after")
 
 
-def edited_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """How well fingerprints tell an edited copy from another document.
+def compare_edited(docs: DataFrame) -> DataFrame:
+    """Fingerprint of each text against an edited copy and against the next document.
 
-    The edited copy ends in the beginning of the next document instead of its own last quarter.
+    docs: doc_id, text; other columns are ignored. The edited copy ends in the
+    beginning of the next document instead of its own last quarter; null texts count
+    as empty. Rows that share a doc_id, or have none, are one document with the
+    greatest of their texts, and each gets its result; a null doc_id comes first. A
+    single document is its own next one.
     """
-    docs = read_documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = None
+    if repeated_ids(docs):
+        first = F.lit(-(2**63))
+        rows = docs.select(F.coalesce("doc_id", first).alias("doc_id"))
+        docs = stored(one_text_each(docs.select(F.coalesce("doc_id", first).alias("doc_id"), "text")))
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     order = following(docs.select("doc_id", F.floor(F.length("text") / 4).cast("int").alias("drop")))
     order = stored(order)
     asked = docs.join(order.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("asker"), "drop").hint("shuffle_hash"), "doc_id")
@@ -127,8 +136,15 @@ def edited_copies(spark: SparkSession, folder: str) -> DataFrame:
     marked = stored(fingerprint_documents(docs.join(endings.hint("shuffle_hash"), "doc_id")))
     after = marked.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
     found = marked.join(order.select("doc_id", "next_id"), "doc_id").join(after, "next_id")
+    if rows is not None:
+        found = rows.join(found, "doc_id").withColumn("doc_id", F.nullif("doc_id", first))
     return found.select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         like(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         like(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
     )
+
+
+def edited_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """How well fingerprints tell an edited copy from another document."""
+    return compare_edited(read_documents(spark, folder))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from buyoutcf.llm.common import read_documents, stored
+from buyoutcf.llm.common import one_text_each, read_documents, repeated_ids, stored
 from buyoutcf.llm.shingles import hash_runs
 
 #: Bytes of a passage, and of the piece that anchors it.
@@ -363,14 +363,31 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     return cut.mapInArrow(_cut, "doc_id long, spans array<struct<first: bigint, end: bigint>>, n_removed long, kept binary")
 
 
-def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document repeats earlier text, and a digest of the rest."""
-    docs = read_documents(spark, folder)
-    cut = stored(repeated_passages(docs).select("doc_id", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")))
+def remove_passages(docs: DataFrame) -> DataFrame:
+    """How much of each text repeats earlier ones, and a digest of the rest.
+
+    docs: doc_id, text; other columns are ignored. Returns per row: doc_id, n_bytes,
+    n_removed, n_spans, kept_sha256. ``repeated_passages`` says what goes. Rows that
+    share a doc_id are one document with the greatest of their texts: those with this
+    text lose what it does, others nothing, as do rows without doc_id.
+    """
     text = F.coalesce("text", F.lit("")).cast("binary")
     whole = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole"))
-    found = whole.join(cut, "doc_id", "left")
+    keys = ["doc_id"]
+    if repeated_ids(docs):
+        docs = stored(one_text_each(docs.where("doc_id is not null")))
+        keys.append("whole")
+    cut = repeated_passages(docs).select("doc_id", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+    cut = stored(cut)
+    if len(keys) > 1:
+        cut = cut.join(docs.select("doc_id", F.sha2(text, 256).alias("whole")), "doc_id")
+    found = whole.join(cut, keys, "left")
     return found.select(
         "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("n_spans", F.lit(0)).alias("n_spans"),
         F.coalesce("kept_sha256", "whole").alias("kept_sha256"),
     )
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a digest of the rest."""
+    return remove_passages(read_documents(spark, folder))

@@ -49,6 +49,13 @@ def topological_levels(calls: DataFrame) -> DataFrame:
     return done
 
 
+def _json_type(value: Column) -> Column:
+    """Type of a JSON value by Spark's names; every whole number is a BIGINT, however long or written."""
+    kind = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+    whole = kind.rlike(r"^DECIMAL\(\d+,0\)$") | (kind.eqNullSafe("DOUBLE") & (F.try_variant_get(value, "$", "double") % 1 == 0))
+    return F.when(whole, F.lit("BIGINT")).otherwise(kind)
+
+
 def _errors(given: Column, expected: Column) -> Column:
     """Sorted complaints about a map of argument types, given a map of parameter rules."""
     allowed = F.create_map(*[x for name, kinds in TYPES.items() for x in (F.lit(name), F.array(*map(F.lit, kinds)))])
@@ -91,11 +98,11 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     levels = topological_levels(calls.select(*KEY, F.coalesce("needs", F.array().cast("array<string>")).alias("needs")))
     rules = F.map_from_entries(F.collect_set(F.struct("parameter", F.struct("type", "required"))))
     rules = schemas.groupBy("name", "parameter").agg(F.min("type").alias("type"), F.max(F.coalesce("required", F.lit(False))).alias("required")).where("parameter is not null").groupBy("name").agg(rules.alias("rules"))
-    linked = calls.join(results, KEY, "left").join(levels, KEY, "left").join(rules, "name", "left")
+    linked = calls.join(results.hint("shuffle_hash"), KEY, "left").join(levels, KEY, "left").join(rules, "name", "left")
     value = F.try_parse_json("arguments")
     linked = linked.withColumn("value", F.when(F.schema_of_variant(value).startswith("OBJECT"), value))
     given = F.from_json(F.when(F.col("value").isNotNull(), F.col("arguments")), "map<string, variant>")
-    given = F.transform_values(given, lambda _, v: F.coalesce(F.schema_of_variant(v), F.lit("VOID")))
+    given = F.transform_values(given, lambda _, v: _json_type(v))
     errors = (
         F.when(F.col("value").isNull(), F.array(F.lit("arguments are no object")))
         .when(F.col("rules").isNull(), F.array(F.lit("unknown tool")))
