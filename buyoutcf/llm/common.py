@@ -14,6 +14,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Rows and bytes of texts that a Python worker is handed at a time; beside its
 #: heap, an executor holds several copies of such a batch for each of its cores.
 BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000", "spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+#: Folders that ``stored`` wrote in this process.
+_WRITTEN: list[str] = []
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -26,10 +28,12 @@ def stored(df: DataFrame) -> DataFrame:
     """Write rows to the shared work folder and read them back.
 
     Later steps start from files that every executor reaches, so a lost
-    executor costs no earlier work and nothing is computed twice.
+    executor costs no earlier work and nothing is computed twice. The files stay
+    until ``discard_stored``.
     """
     spark = df.sparkSession
     path = f"{work_dir(spark)}/llm-{uuid.uuid4().hex}"
+    _WRITTEN.append(path)
     before = {key: spark.conf.get(key) for key in BATCHES}
     try:
         for key, value in BATCHES.items():
@@ -41,6 +45,20 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def discard_stored(spark: SparkSession) -> int:
+    """Delete what ``stored`` wrote in this process and return how many folders that were.
+
+    Results of text operators read these files when they are computed, so save the
+    results first.
+    """
+    hadoop, configuration = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    n = 0
+    while _WRITTEN:
+        folder = hadoop.Path(_WRITTEN.pop())
+        n += bool(folder.getFileSystem(configuration).delete(folder, True))
+    return n
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only; other letters stay as they are."""
     return F.translate(text, UPPER, UPPER.lower())

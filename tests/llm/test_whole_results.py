@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from buyoutcf.llm.common import discard_stored
 from buyoutcf.llm.exact_dedup import exact_duplicates
 from buyoutcf.llm.fingerprints import compare_edited, fingerprint, likeness, phrases
 from buyoutcf.llm.language_id import identify_languages
@@ -142,3 +143,13 @@ def test_stages_drop_what_they_decide_against(spark, tmp_path):
     empty = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, str(tmp_path)).count() == 0
+
+
+def test_stored_steps_can_be_discarded(spark, tmp_path):
+    discard_stored(spark)
+    result = exact_duplicates(_docs(spark, [(1, "a", "s"), (2, "a", "s")]))
+    result.write.parquet(f"{tmp_path}/result")
+    assert discard_stored(spark) == 2 and discard_stored(spark) == 0
+    assert spark.read.parquet(f"{tmp_path}/result").count() == 2
+    with pytest.raises(Exception, match="PATH_NOT_FOUND|FILE_NOT_EXIST|does not exist"):
+        result.collect()
