@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from buyoutcf.operators.broadcast import split_by_keys
+
 # Anything other than an ASCII letter marks a malformed sub-status code.
 NON_LETTER = "[^A-Za-z]"
 
@@ -55,12 +57,13 @@ def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
 def panel_key_duplicates(panel: DataFrame) -> DataFrame:
     """Trade months present more than once: row count and distinct versions.
 
-    Keys alone are counted first; whole rows are compared only for keys that
-    occur more than once. Exact repeats are collapsed map-side, so a trade month
-    repeated many times costs one row per version in the last aggregation.
+    Keys alone are counted first; whole rows are compared, and shuffled, only for keys
+    that occur more than once and few others. Exact repeats are collapsed map-side, so a
+    trade month repeated many times costs one row per version in the last aggregation.
     """
     key = ["PrimeKey_pbo", "trade_period"]
-    repeated = panel.groupBy(*[F.col(c).alias(f"_{c}") for c in key]).agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1")
-    same = [panel[c].eqNullSafe(repeated[f"_{c}"]) for c in key]
-    versions = panel.join(repeated, same, "left_semi").groupBy(*panel.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return versions.groupBy(*key).agg(F.sum("_n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).cast("bigint").alias("n_versions"))
+    repeated = panel.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1").select(*key)
+    rows, _ = split_by_keys(panel, repeated, key)
+    versions = rows.groupBy(*panel.columns).agg(F.count(F.lit(1)).alias("_n"))
+    counts = versions.groupBy(*key).agg(F.sum("_n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).cast("bigint").alias("n_versions"))
+    return counts.filter("n_rows > 1")
