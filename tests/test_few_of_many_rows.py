@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from buyoutcf.operators import broadcast, quality
+from buyoutcf.operators import broadcast, quality, reports
 from tests.builders import month_row, panel_rows
 
 
@@ -47,3 +47,10 @@ def test_repeated_months_are_found_in_place(spark, no_small_tables, capsys):
     repeats = quality.panel_key_duplicates(panel)
     assert _wide_exchanges(repeats, capsys) == 1  # the repeated rows
     assert sorted(repeats.collect()) == [(1, 0, 2, 1), (2, 1, 2, 2), (3, None, 2, 2)]
+
+
+def test_balances_shuffle_only_repeated_rows(spark, no_small_tables, capsys):
+    balances = reports.investor_balance_by_month(_panel(spark))
+    assert _wide_exchanges(balances, capsys) == 1
+    got = {r.MEPeriod_pbo: (r.n_trades, r.balance) for r in balances.collect()}
+    assert got == {202101: (4, 396_000.0), 202102: (4, 495_000.0), 202103: (4, 396_000.0), 202105: (1, 99_000.0), 202106: (1, 99_000.0)}
