@@ -7,8 +7,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from buyoutcf.operators import broadcast, quality, reports
-from tests.builders import month_row, panel_rows
+from buyoutcf.operators import broadcast, cash_reports, quality, reports
+from tests.builders import month_row, panel_rows, pipe_rows
 
 
 @pytest.fixture()
@@ -54,3 +54,9 @@ def test_balances_shuffle_only_repeated_rows(spark, no_small_tables, capsys):
     assert _wide_exchanges(balances, capsys) == 1
     got = {r.MEPeriod_pbo: (r.n_trades, r.balance) for r in balances.collect()}
     assert got == {202101: (4, 396_000.0), 202102: (4, 495_000.0), 202103: (4, 396_000.0), 202105: (1, 99_000.0), 202106: (1, 99_000.0)}
+
+
+def test_restated_months_are_found_in_place(spark, no_small_tables, capsys):
+    restated = cash_reports.restated_month_cash(_panel(spark), pipe_rows(spark, []))
+    assert _wide_exchanges(restated, capsys) == 1  # the repeated rows
+    assert [tuple(r)[:3] for r in restated.collect()] == [(2, 202102, 2)]
