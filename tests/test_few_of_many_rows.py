@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from buyoutcf.operators import broadcast, cash_reports, quality, reports
+from buyoutcf.sinks.exports import spread_for_folders
 from tests.builders import month_row, panel_rows, pipe_rows
 
 
@@ -60,3 +61,10 @@ def test_restated_months_are_found_in_place(spark, no_small_tables, capsys):
     restated = cash_reports.restated_month_cash(_panel(spark), pipe_rows(spark, []))
     assert _wide_exchanges(restated, capsys) == 1  # the repeated rows
     assert [tuple(r)[:3] for r in restated.collect()] == [(2, 202102, 2)]
+
+
+def test_rows_are_shuffled_once_to_their_folders(spark, no_small_tables, capsys):
+    panel = _panel(spark)
+    spread = spread_for_folders(panel, ("MEPeriod_pbo",))
+    assert _wide_exchanges(spread, capsys) == 1
+    assert sorted(map(str, spread.collect())) == sorted(map(str, panel.collect()))
