@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from buyoutcf.operators import broadcast, cash_reports, quality, reports
+from buyoutcf.plans.exports import SPLIT_COLUMNS
 from buyoutcf.sinks.exports import spread_for_folders
+from buyoutcf.sinks.panel_store import MONTH
 from tests.builders import month_row, panel_rows, pipe_rows
 
 
@@ -63,8 +65,10 @@ def test_restated_months_are_found_in_place(spark, no_small_tables, capsys):
     assert [tuple(r)[:3] for r in restated.collect()] == [(2, 202102, 2)]
 
 
-def test_rows_are_shuffled_once_to_their_folders(spark, no_small_tables, capsys):
+@pytest.mark.parametrize("folders", [(MONTH,), SPLIT_COLUMNS[:1] + ("trade_period",)])
+def test_rows_are_shuffled_once_to_their_folders(spark, no_small_tables, capsys, folders):
+    """Of a stored panel, and of an export split by two columns, one with nulls."""
     panel = _panel(spark)
-    spread = spread_for_folders(panel, ("MEPeriod_pbo",))
+    spread = spread_for_folders(panel, folders)
     assert _wide_exchanges(spread, capsys) == 1
     assert sorted(map(str, spread.collect())) == sorted(map(str, panel.collect()))
