@@ -72,3 +72,19 @@ def test_rows_are_shuffled_once_to_their_folders(spark, no_small_tables, capsys,
     spread = spread_for_folders(panel, folders)
     assert _wide_exchanges(spread, capsys) == 1
     assert sorted(map(str, spread.collect())) == sorted(map(str, panel.collect()))
+
+
+def test_deliveries_compare_only_repeated_rows(spark, monkeypatch):
+    panel, records, compared = _panel(spark), pipe_rows(spark, []), []
+    new = panel_rows(spark, [month_row(4, 4, 3, 202104)])
+    whole = cash_reports.cash_flow_panel
+
+    def counting(panel, pipe_set, market, rows=None):
+        compared.append((panel if rows is None else rows).count())
+        return whole(panel, pipe_set, market, rows=rows)
+
+    monkeypatch.setattr(cash_reports, "cash_flow_panel", counting)
+    got = cash_reports.delivery_impact(panel, new.select(F.lit("2021-05-05").cast("date").alias("DeliveredOn"), "*"), records).collect()
+    assert compared == [4]  # two months with two rows each
+    cash = whole(panel.unionByName(new), records, None)[0].agg(F.sum("total_cashflows_investor"), F.sum(reports.servicer_cash())).first()
+    assert [tuple(r)[1:4] for r in got] == [(1, 0, 0)] and tuple(got[0])[4:] == pytest.approx(tuple(cash))
