@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from buyoutcf.operators.pipeline import flagged_panel
-from buyoutcf.sinks.exports import dated_folder, export_dated, folder_row_counts, reload_results, spread_for_folders
+from buyoutcf.sinks.exports import dated_folder, export_dated, folder_row_counts, reload_results, spread_for_folders, wide_row_settings
 from buyoutcf.sources import load_table
 
 
@@ -102,3 +102,25 @@ def test_failed_rerun_keeps_the_earlier_output(spark, scratch):
     with pytest.raises(Exception, match="made to fail"):
         export_dated(broken, scratch, "t", "2024-01-01")
     assert spark.read.parquet(path).count() == 3
+
+
+def test_cash_flows_are_derived_in_few_copies_of_the_row(spark, sf001, scratch, monkeypatch):
+    from buyoutcf.plans.cashflows import trade_cashflows
+    from buyoutcf.sinks import exports
+
+    def wide_steps():
+        plan, n = trade_cashflows(spark, sf001)._jdf.queryExecution().optimizedPlan(), 0
+        while plan.nodeName() != "Join":
+            n += plan.nodeName() == "Project"
+            plan = plan.children().apply(0)
+        return n
+
+    before = {key: spark.conf.get(key, None) for key in exports.WIDE_ROW_SETTINGS}
+    with wide_row_settings(spark):
+        assert wide_steps() <= 3
+    assert {key: spark.conf.get(key, None) for key in before} == before
+    # the export itself is written with these settings
+    seen, real = [], exports.wide_row_settings
+    monkeypatch.setattr(exports, "wide_row_settings", lambda session: seen.append(session) or real(session))
+    export_dated(spark.range(3), scratch, "t", "2024-01-01")
+    assert len(seen) == 1
