@@ -19,10 +19,13 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from buyoutcf.sinks.exports import spread_for_folders
+from buyoutcf.sinks.exports import spread_for_folders, wide_row_settings
 
 VERSION = "_version"
 CURRENT = "_current.json"
+# Panel files unpack to about eight times their size. A task that reads no more than
+# this holds its rows in memory until they are shuffled, instead of spilling them.
+SCAN_BYTES = 32 << 20
 
 
 def _at(spark: SparkSession, path: str):
@@ -65,7 +68,8 @@ def write_folders(df: DataFrame, path: str, folder_col: str) -> None:
     versions = _versions(spark, path)
     version = max(versions, default=0) + 1
     new = f"{path}/{VERSION}={version}"
-    spread_for_folders(df, (folder_col,)).write.option("compression", "zstd").partitionBy(folder_col).parquet(new)
+    with wide_row_settings(spark, SCAN_BYTES):
+        spread_for_folders(df, (folder_col,)).write.option("compression", "zstd").partitionBy(folder_col).parquet(new)
     current = _current(spark, path, versions) | {name: version for name in _children(spark, new) if "=" in name}
     draft, fs = _at(spark, f"{new}/{CURRENT}.draft")
     file = fs.create(draft)

@@ -70,3 +70,12 @@ def test_reading_takes_one_list_however_many_versions(spark, scratch, monkeypatc
     assert _rows(spark, path) == [(9, 3, 202104, 1.0), (9, 4, 202105, 11.0)]
     assert listed == [path]
     assert len(replaced_folders(spark, path)) == 12
+
+
+def test_tasks_read_little_while_a_panel_is_stored(spark, scratch, monkeypatch):
+    key, seen, spread = "spark.sql.files.maxPartitionBytes", [], versions.spread_for_folders
+    monkeypatch.setattr(versions, "spread_for_folders", lambda *args: seen.append(int(spark.conf.get(key))) or spread(*args))
+    before = spark.conf.get(key)
+    store_panel(spark.createDataFrame([(9, 3, 202104, 1.0)], SCHEMA), os.path.join(scratch, "panel"))
+    assert len(seen) == 1 and seen[0] <= versions.SCAN_BYTES
+    assert spark.conf.get(key) == before
