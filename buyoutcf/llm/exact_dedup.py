@@ -24,7 +24,7 @@ DEPTH = 16
 #: Spare bits of the histogram below the depth that evenly spread hashes need.
 SPARE_BITS = 4
 #: Bytes of different texts that a task holds while it adds up copies.
-HELD_BYTES = 32_000_000
+HELD_BYTES = 8_000_000
 
 _COPIES = pa.schema([("hash", pa.int64()), ("text", pa.binary()), ("doc_id", pa.int64()), ("copies", pa.int64())])
 _ENTRIES = pa.schema([

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyoutcf.llm.common import WORD, read_documents, stored
+from buyoutcf.llm.common import WORD, read_documents, small_batches, stored
 
 #: Labelled rows that the classifiers learn from at most.
 TRAINING_ROWS = 20_000
@@ -144,7 +144,9 @@ def _sums(rows: DataFrame, measure: Callable[[Rows], np.ndarray], size: int) ->
         yield pa.record_batch({"i": pa.array(used, pa.int32()), "total": pa.array(total[used])})
 
     out = np.zeros(size)
-    for i, total in rows.mapInArrow(run, "i int, total double").groupBy("i").agg(F.sum("total")).collect():  # size rows at most
+    with small_batches(rows.sparkSession):
+        totals = rows.mapInArrow(run, "i int, total double").groupBy("i").agg(F.sum("total")).collect()  # size rows at most
+    for i, total in totals:
         out[i] = total
     return out
 
@@ -225,7 +227,8 @@ def co_train(rows: DataFrame, given: int, prior: float, words: tuple[int, ...],
         share = min(1.0, turn * GIVEN)
         odds = unlabelled.mapInArrow(_odds(views, []), "text_odds double, page_odds double")
         ends = F.array(F.lit(share * (1 - prior)), F.lit(1 - share * prior))
-        limits = odds.agg(*[F.percentile_approx(c, ends, F.lit(10_000)) for c in odds.columns], F.count("*")).first()
+        with small_batches(rows.sparkSession):
+            limits = odds.agg(*[F.percentile_approx(c, ends, F.lit(10_000)) for c in odds.columns], F.count("*")).first()
         if not limits[2]:
             break
         taught = max(1.0, share * limits[2])

@@ -6,8 +6,8 @@ import numpy as np
 
 #: Words of a shingle.
 SHINGLE = 5
-#: Bytes of text that are hashed together.
-TOGETHER = 2_000_000
+#: Bytes of text that are hashed together; the arrays for it take many times that memory.
+TOGETHER = 250_000
 
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _SPACE = np.zeros(256, bool)

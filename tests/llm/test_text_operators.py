@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -24,6 +25,7 @@ from buyoutcf.llm.fingerprints import fingerprint, likeness, phrases
 from buyoutcf.llm.near_dedup import near_duplicates
 from buyoutcf.llm.packing import best_fit, place_pieces
 from buyoutcf.llm.quality_classifier import score_quality
+from buyoutcf.llm.shingles import Shingler
 from buyoutcf.llm.source_mixing import mix_sources
 from buyoutcf.llm.suffix_dedup import repeated_passages, splits
 from buyoutcf.llm.token_files import encode_documents, read_lengths
@@ -323,3 +325,15 @@ def test_tool_calls(spark):
         (2, "a"): (0, ["unknown tool"], '{"arguments":{},"call_id":"a","name":"none","result":null}'),
         (2, "d"): (0, ["arguments are no object"], '{"arguments":null,"call_id":"d","name":"find","result":null}'),
     }
+
+
+def test_shingles_of_many_texts_take_little_memory():
+    texts = [" ".join(f"w{i}x{j}" for j in range(5_000)) for i in range(100)]
+    tracemalloc.start()
+    try:
+        sets = Shingler().sets(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [len(s) for s in sets] == [4_996] * 100
+    assert peak < 40_000_000
